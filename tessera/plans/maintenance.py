@@ -6,11 +6,10 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml import Pipeline
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -312,13 +311,6 @@ def maint_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_table(spark, data_dir)
 
 
-def classifier_pipeline(names: list[str]) -> Pipeline:
-    indexer = StringIndexer(inputCol="maintenance_type", outputCol="label", stringOrderType="frequencyDesc")
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    forest = RandomForestClassifier(seed=SPLIT_SEED)
-    return Pipeline(stages=[indexer, assembler, forest]), forest
-
-
 def train_type_classifier(spark: SparkSession, data_dir: str, model_dir: str):
     """Tune a forest on the training part; save, reload and return the reloaded model and test rows."""
     names = sensor_names(spark, data_dir)
@@ -335,10 +327,11 @@ def train_type_classifier(spark: SparkSession, data_dir: str, model_dir: str):
     prepared = assembler.transform(indexer.transform(train))
     tuned = tvs.fit(prepared)
     back = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
-    model = PipelineModel(stages=[indexer, assembler, tuned.bestModel, back])
+    # The saved model scores rows without a label: assemble, predict, name the class.
+    model = PipelineModel(stages=[assembler, tuned.bestModel, back])
     model.write().overwrite().save(f"{model_dir}/type_classifier")
     reloaded = PipelineModel.load(f"{model_dir}/type_classifier")
-    scored = reloaded.transform(test.withColumn("maintenance_type", F.col("maintenance_type")))
+    scored = reloaded.transform(test)
     best = tuned.bestModel
     report("maint_type_classifier",
            best_params={"maxDepth": best.getMaxDepth(), "numTrees": best.getNumTrees},
