@@ -1,12 +1,14 @@
 """Panel operators: tables keyed by (entity, period).
 
 Cohort statistics (a season's mean, deviation and largest magnitude) are
-computed with ``groupBy`` on the cohort key and joined back, instead of
-``Window.partitionBy(cohort)``: a window puts every row of a cohort into one
-task, while the aggregate is combined partially on every partition and the
-per-cohort result is tiny, so adaptive execution broadcasts it at run time.
-Per-entity sequences (one player's seasons) stay as windows: they are small
-and bounded by the length of a career.
+window aggregates over ``Window.partitionBy(cohort)``: the rows are shuffled
+once by cohort and every statistic, including the ones that depend on
+earlier ones, is computed in that one pass. A cohort here is one season of
+one league, whose size is bounded by the league, not by the data; the data
+grows in number of cohorts, which is the parallelism. ``with_group_stats``
+(a partial aggregate joined back) is the alternative for cohorts that are
+themselves huge. Per-entity sequences (one player's seasons) are windows
+too, bounded by the length of a career.
 """
 
 from __future__ import annotations
@@ -30,24 +32,20 @@ def zscore(df: DataFrame, by: Sequence[str], cols: Mapping[str, str], negate: Se
     population one; a constant cohort gives NULL rather than NaN. Outputs in
     ``negate`` are sign-flipped (a statistic where less is better).
     """
-    aggs: dict[str, Column] = {}
-    for out, src in cols.items():
-        aggs[f"_m_{out}"] = F.avg(src)
-        aggs[f"_s_{out}"] = F.stddev_pop(src)
-    joined = with_group_stats(df, by, aggs)
+    w = Window.partitionBy(*by)
     exprs = {}
     for out, src in cols.items():
-        s = F.col(f"_s_{out}")
-        z = F.when(s != 0, (F.col(src) - F.col(f"_m_{out}")) / s)
+        s = F.stddev_pop(src).over(w)
+        z = F.when(s != 0, (F.col(src) - F.avg(src).over(w)) / s)
         exprs[out] = -z if out in negate else z
-    return joined.withColumns(exprs).drop(*aggs.keys())
+    return df.withColumns(exprs)
 
 
 def weighted_rate_zscore(df: DataFrame, by: Sequence[str], out: str, rate: str, volume: str) -> DataFrame:
     """z-score of ``(rate - cohort mean of rate) * volume``; the mean is unweighted."""
     tmp = f"_v_{out}"
-    staged = with_group_stats(df, by, {"_mr": F.avg(rate)})
-    staged = staged.withColumn(tmp, (F.col(rate) - F.col("_mr")) * F.col(volume)).drop("_mr")
+    w = Window.partitionBy(*by)
+    staged = df.withColumn(tmp, (F.col(rate) - F.avg(rate).over(w)) * F.col(volume))
     return zscore(staged, by, {out: tmp}).drop(tmp)
 
 
@@ -58,10 +56,12 @@ def composite_score(df: DataFrame, by: Sequence[str], z_cols: Mapping[str, str],
     ``z_cols`` maps each scaled output name to its z column. Totals skip
     NULL scores (a NULL counts as 0).
     """
-    aggs = {f"_mx_{n}": F.max(F.abs(F.col(z))) for n, z in z_cols.items()}
-    joined = with_group_stats(df, by, aggs)
-    scaled = {n: F.when(F.col(f"_mx_{n}") != 0, F.col(z) / F.col(f"_mx_{n}")) for n, z in z_cols.items()}
-    joined = joined.withColumns(scaled).drop(*aggs.keys())
+    w = Window.partitionBy(*by)
+    scaled = {}
+    for n, z in z_cols.items():
+        top = F.max(F.abs(F.col(z))).over(w)
+        scaled[n] = F.when(top != 0, F.col(z) / top)
+    joined = df.withColumns(scaled)
     return joined.withColumns({
         z_total: _null_skipping_sum([F.col(z) for z in z_cols.values()]),
         n_total: _null_skipping_sum([F.col(n) for n in z_cols]),
@@ -77,8 +77,7 @@ def _null_skipping_sum(cols: Sequence[Column]) -> Column:
 
 def tenure(df: DataFrame, entity: str, value: str, out: str = "tenure") -> DataFrame:
     """``value - min(value)`` over each entity's rows (experience from age)."""
-    return with_group_stats(df, [entity], {"_min": F.min(value)}).withColumn(
-        out, F.col(value) - F.col("_min")).drop("_min")
+    return df.withColumn(out, F.col(value) - F.min(value).over(Window.partitionBy(entity)))
 
 
 def deltas(df: DataFrame, entity: str, order: str, cols: Mapping[str, str],

@@ -61,3 +61,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Cache ``df`` in as many partitions as its row count calls for.
+
+    Model tuning runs many small jobs over the same rows; a few well-filled
+    partitions make each of them cheap, while a large table keeps one
+    partition per ``rows_per_partition`` rows and so its parallelism.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return df.repartition(parts).cache()

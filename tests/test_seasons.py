@@ -45,3 +45,31 @@ def test_ingest_prefers_total_and_cleans_names(spark):
     assert out["Ann Lee"].tm == "TOT"
     assert out["Bo Kim"].tm == "CCC"
     assert out["Bo Kim"].gs == 0 and out["Bo Kim"].pts == 0.0
+
+
+def test_career_vectors_match_sql(spark, sf001):
+    assert_same_rows(seasons.career_vectors(spark, sf001), sf001, seasons.CAREER_VECTORS_SQL)
+
+
+def test_similar_careers_match_brute_force(spark, sf001):
+    assert_same_rows(seasons.similar_careers(spark, sf001), sf001, seasons.SIMILAR_CAREERS_SQL)
+
+
+def test_similar_careers_odd(spark, odd):
+    assert_same_rows(seasons.similar_careers(spark, odd), odd, seasons.SIMILAR_CAREERS_SQL)
+
+
+def test_nearest_neighbours_with_large_tie_group(spark):
+    # Made-up vectors: eight identical ones and a spread of distinct ones.
+    from tessera.operators import similarity
+    import random
+    rnd = random.Random(3)
+    rows = [("g", f"same{i}", [1.0, 1.0]) for i in range(8)]
+    rows += [("g", f"p{i:02d}", [rnd.uniform(-5, 5), rnd.uniform(-5, 5)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "grp string, id string, v array<double>")
+    got = {(r.id, r.rank): (r.other, round(r.sq_distance, 9)) for r in
+           similarity.nearest_neighbours(df, "grp", "id", "v", 5).collect()}
+    for _, pid, v in rows:
+        others = sorted(((sum((a - b) ** 2 for a, b in zip(v, w)), oid) for _, oid, w in rows if oid != pid))
+        for rank, (d, oid) in enumerate(others[:5], start=1):
+            assert got[(pid, rank)] == (oid, round(d, 9))
