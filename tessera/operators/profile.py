@@ -148,32 +148,32 @@ def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str], a_col: str = "column_a", b_col: str = "column_b",
                       pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """Pairwise-complete Pearson r for every unordered pair, in one aggregate.
-
-    ``r`` is NULL when fewer than two complete rows exist or either side is
-    constant over them (``corr`` would raise or give NaN there).
+    """Pairwise-complete Pearson r for every unordered pair of ``cols``.
+
+    Each row is unfolded into one (pair, x, y) entry per pair where both
+    values are present, and one ``groupBy(pair)`` accumulates the co-moments;
+    the aggregate is combined partially on every partition, so only one
+    small state per pair and partition is shuffled. ``r`` is NULL when fewer
+    than two complete rows exist or either side is constant over them
+    (``corr`` would raise or give NaN there).
     """
     if pairs is None:
         pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"n__{i}"),
-            F.regr_sxy(y, x).alias(f"sxy__{i}"),
-            F.regr_sxx(y, x).alias(f"sxx__{i}"),
-            F.regr_syy(y, x).alias(f"syy__{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        sxx, syy, sxy = F.col(f"sxx__{i}"), F.col(f"syy__{i}"), F.col(f"sxy__{i}")
-        r = F.when((F.col(f"n__{i}") >= 2) & (sxx > 0) & (syy > 0),
-                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        rows.append(F.struct(F.lit(a).alias(a_col), F.lit(b).alias(b_col),
-                             F.col(f"n__{i}").cast("long").alias("n"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    entries = F.array(*[
+        F.struct(F.lit(a).alias(a_col), F.lit(b).alias(b_col), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy(a_col, b_col).agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"),
+        F.regr_syy("y", "x").alias("_syy"))
+    r = F.when((F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
+               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))))
+    found = agg.select(a_col, b_col, F.col("n").cast("long").alias("n"), r.alias("r"))
+    # Pairs never complete on any row still get a row, with n = 0.
+    spark = df.sparkSession
+    every = spark.createDataFrame(list(pairs), f"{a_col} string, {b_col} string")
+    return every.join(found, [a_col, b_col], "left").select(
+        a_col, b_col, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r")
 
 
 def prune_correlated(corr: DataFrame, cols: Sequence[str], threshold: float = 0.95,

@@ -14,7 +14,7 @@ from tessera.operators import genotypes as gx
 from tessera.operators.profile import with_scalars
 from tessera.operators.tables import filter_intervals
 from tessera.plans.reports import report
-from tessera.session import bounded_broadcast
+from tessera.session import bounded_broadcast, cut_lineage
 from tessera.sources.files import read_table, save_table
 
 VARIANT = gx.VARIANT
@@ -83,7 +83,14 @@ def variant_call_rate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kept_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gx.keep_variants(allele_balance_filter(spark, data_dir), variant_call_rate_filter(spark, data_dir))
+    """Masked genotypes of call-rate-kept variants, materialised once in the shared folder.
+
+    Every QC step reads this table several times; checkpointing it keeps the
+    import, split and mask from being recomputed for each read.
+    """
+    masked = cut_lineage(allele_balance_filter(spark, data_dir))
+    rates = gx.variant_call_rates(masked, _n_sequenced(spark, data_dir)).filter(F.col("call_rate") > CALL_RATE_MIN)
+    return cut_lineage(gx.keep_variants(masked, rates))
 
 
 def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +127,21 @@ def sex_imputation_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qc_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Kept samples, kept variants (with n_called, ac, af over kept samples) and masked genotypes."""
-    sq = sample_qc(spark, data_dir)
-    sex = sex_imputation_check(spark, data_dir)
+    kept_g = _kept_genotypes(spark, data_dir)
+    sequenced = _sequenced(spark, data_dir)
+    n_var = kept_g.select(*VARIANT).distinct().count()
+    sq = gx.sample_qc(kept_g, sequenced, n_var)
+    lo, hi = COMMON_AF
+    freqs = gx.variant_qc(kept_g, _n_sequenced(spark, data_dir)).filter(
+        (F.col("contig") == "X") & (F.col("af") > lo) & (F.col("af") < hi))
+    sex = gx.impute_sex(kept_g.filter(F.col("contig") == "X"), freqs, sequenced)
     kept_samples = sq.filter((F.col("call_rate") >= SAMPLE_CALL_RATE_MIN) & (F.col("mean_gq") >= SAMPLE_GQ_MIN)).join(
         sex.filter("keep").select("sample"), "sample").select("sample")
     kept_samples = F.broadcast(_sequenced(spark, data_dir).join(kept_samples, "sample", "left_semi"))
-    g = gx.keep_samples(_kept_genotypes(spark, data_dir), kept_samples)
+    g = gx.keep_samples(kept_g, kept_samples)
     hwe = gx.hwe_by_group(g, kept_samples, "super_population")
     failing = hwe.filter((F.col("n_called") > 0) & (F.col("hwe_p") <= HWE_P_MIN)).select(*VARIANT)
-    g = g.join(failing, VARIANT, "left_anti")
+    g = cut_lineage(g.join(failing, VARIANT, "left_anti"))
     per = g.groupBy(*VARIANT).agg(F.count("gt").alias("n_called"), F.coalesce(F.sum("gt"), F.lit(0)).cast("long").alias("ac"))
     per = per.withColumn("af", F.when(F.col("n_called") > 0, F.col("ac") / (2 * F.col("n_called"))))
     return kept_samples, per, g
@@ -160,11 +173,11 @@ def write_qc_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
 
 def _qc_inputs(spark: SparkSession, data_dir: str):
     samples, variants, g = qc_sets(spark, data_dir)
-    return samples, variants.cache(), g
+    return samples, cut_lineage(variants), g
 
 
-def pca_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[float]]:
-    samples, variants, g = _qc_inputs(spark, data_dir)
+def pca_scores(spark: SparkSession, data_dir: str, qc=None) -> tuple[DataFrame, list[float]]:
+    samples, variants, g = qc or _qc_inputs(spark, data_dir)
     freqs = variants.filter((F.col("af") > 0) & (F.col("af") < 1))
     std = gx.standardized(gx.keep_variants(g, freqs), freqs)
     kept = _sequenced(spark, data_dir).join(samples, "sample", "left_semi")
@@ -179,8 +192,9 @@ def genotype_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _association_inputs(spark: SparkSession, data_dir: str, response: str):
-    samples, variants, g = _qc_inputs(spark, data_dir)
-    scores, _ = pca_scores(spark, data_dir)
+    qc = _qc_inputs(spark, data_dir)
+    samples, variants, g = qc
+    scores, _ = pca_scores(spark, data_dir, qc)
     design = _sequenced(spark, data_dir).join(samples, "sample", "left_semi").join(scores, "sample").filter(
         F.col(response).isNotNull() & F.col("is_female").isNotNull()).select(
         "sample", F.col(response).cast("double").alias(response), "pc1", "pc2", "pc3",
