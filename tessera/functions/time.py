@@ -12,18 +12,19 @@ _DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 def parse_datetime(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a zone-less timestamp; anything else is NULL.
 
-    Fields are taken apart with a pattern and assembled with
+    The shape is checked with one pattern; fields are cut by position and assembled with
     ``try_make_timestamp_ntz``, so impossible dates (month 13, 30 February)
     are NULL too and the session time zone plays no part.
     """
-    part = [F.regexp_extract(text, _DATETIME, i) for i in range(1, 7)]
     ok = text.rlike(_DATETIME)
-    return F.when(ok, F.try_make_timestamp_ntz(*[p.cast("int") for p in part[:5]], part[5].cast("decimal(8,6)")))
+    pos = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    part = [F.substring(text, a, n).cast("int") for a, n in pos]
+    return F.when(ok, F.try_make_timestamp_ntz(*part[:5], part[5].cast("decimal(8,6)")))
 
 
 def parse_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else (``n/a``) is NULL."""
-    part = [F.regexp_extract(text, _DATE, i).cast("int") for i in range(1, 4)]
+    part = [F.substring(text, a, n).cast("int") for a, n in [(1, 4), (6, 2), (9, 2)]]
     ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
     return F.when(text.rlike(_DATE), ts.cast("date"))
 

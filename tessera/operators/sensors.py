@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.time import month_key, parse_datetime
-from tessera.sources.files import upsert_latest
 
 READING_KEYS = ["well_id", "tag_id", "record_time"]
 
@@ -39,10 +38,13 @@ def latest_readings(good: DataFrame, current: DataFrame | None = None) -> DataFr
 
     Passing the previously cleaned table as ``current`` makes the load an
     upsert: re-running over old plus new rows equals one run over all.
+    Rows equal in key and ``loaded_at`` are copies, so ``max_by`` over the
+    primitive value can run as a hash aggregate with partial aggregation.
     """
     cols = [*READING_KEYS, "value", "loaded_at"]
-    out = upsert_latest(None if current is None else current.select(*cols), good.select(*cols),
-                        READING_KEYS, "loaded_at")
+    rows = good.select(*cols) if current is None else current.select(*cols).unionByName(good.select(*cols))
+    out = rows.groupBy(*READING_KEYS).agg(F.max_by("value", "loaded_at").alias("value"),
+                                          F.max("loaded_at").alias("loaded_at"))
     return out.select(*cols)
 
 

@@ -70,12 +70,11 @@ def nearest_neighbours(points: DataFrame, group: str, id_col: str, vec: str, k:
         c = cand.withColumn("_nb", F.floor(F.col("op") / (F.col("_w") * scale)))
         pairs = probe.join(c.drop("_w"), ["g", "_nb"]).filter(F.col("id") != F.col("other"))
         pairs = pairs.withColumn("sq_distance", _sq_distance("v", "ov"))
-        best = _top_k(pairs.select("g", "id", "other", "sq_distance", "p", "_b", "_wr"), k)
+        best = cut_lineage(_top_k(pairs.select("g", "id", "other", "sq_distance", "p", "_b", "_wr"), k))
         margin = F.least(F.col("p") - (F.col("_b") - 1) * F.col("_wr"), (F.col("_b") + 2) * F.col("_wr") - F.col("p"))
         summary = best.groupBy("g", "id").agg(F.count(F.lit(1)).alias("_cnt"), F.max("sq_distance").alias("_d5"),
                                               F.first(margin).alias("_m"))
         ok = summary.filter((F.col("_cnt") >= k) & (F.sqrt(F.col("_d5")) < F.col("_m"))).select("g", "id")
-        best = cut_lineage(best)
         ok = cut_lineage(ok)
         done.append(best.join(ok, ["g", "id"], "left_semi").select("g", "id", "rank", "other", "sq_distance"))
         open_q = cut_lineage(open_q.join(ok, ["g", "id"], "left_anti"))
