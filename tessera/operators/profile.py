@@ -3,14 +3,15 @@
 Everything is one ``agg`` (or one ``groupBy().agg``) over the table: many
 statistics of many columns share a single scan, are combined partially on
 each partition, and only the small result is reshaped to long form.
-Quantiles are exact (``percentile``, linear interpolation at p*(n-1)).
+Quantiles are exact (linear interpolation at p*(n-1)) and found without
+gathering any group in one task (``exact_quantiles``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +30,62 @@ def _long(wide: DataFrame, keys: Sequence[str], cols: Sequence[str], stats: Sequ
     return wide.select(*keys, F.inline(entries))
 
 
+QUANTILE_BUCKETS = 256
+
+
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
+                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Exact quantiles (linear interpolation at position p*(n-1)) per group, one column ``q<i>`` per prob.
+
+    No group is ever gathered in one place: distinct values are counted with
+    a partial aggregate, cut into ``buckets`` ranges per group at approximate
+    quantiles, and the bucket totals (a small table) locate every wanted
+    order statistic. Only the buckets holding one are sorted, each on its own.
+    NULL values are ignored; a group without values gets no row.
+    """
+    keys = list(by) or ["_all"]
+    if not by:
+        df = df.withColumn("_all", F.lit(0))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_x")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*keys).agg(
+        F.percentile_approx("_x", fractions, 10 * buckets).alias("_edges"), F.sum("_c").alias("_n"))
+    staged = counts.join(edges, keys)
+    staged = staged.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
+    totals = staged.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    w = Window.partitionBy(*keys).orderBy("_b")
+    totals = totals.withColumn("_start", F.sum("_bc").over(w) - F.col("_bc"))
+    # Wanted 0-based ranks: floor(h) and floor(h) + 1 for every prob.
+    n_col = F.col("_n")
+    wanted = edges.select(*keys, "_n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), (F.lit(float(p)) * (n_col - 1)).alias("_h")) for i, p in enumerate(probs)])).alias("_w"))
+    wanted = wanted.select(*keys, "_n", "_w._i", "_w._h").withColumn("_k", F.floor("_h").cast("long"))
+    ranks = wanted.select(*keys, F.explode(F.array(F.col("_k"), F.least(F.col("_k") + 1, n_col - 1))).alias("_r")).distinct()
+    located = ranks.join(totals, keys, "inner").filter(
+        (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
+    hot = staged.join(located.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
+    wb = Window.partitionBy(*keys, "_b").orderBy("_x")
+    hot = hot.withColumn("_upto", F.sum("_c").over(wb))
+    hot = hot.join(totals.select(*keys, "_b", "_start"), [*keys, "_b"]).withColumns({
+        "_lo": F.col("_start") + F.col("_upto") - F.col("_c"), "_hi": F.col("_start") + F.col("_upto")})
+    picked = located.select(*keys, "_b", "_r").join(hot, [*keys, "_b"]).filter(
+        (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi"))).select(*keys, "_r", "_x")
+    lo_v = picked.withColumnsRenamed({"_r": "_k", "_x": "_xk"})
+    hi_v = picked.withColumnsRenamed({"_r": "_k1", "_x": "_xk1"})
+    res = wanted.join(lo_v, [*keys, "_k"]).withColumn("_k1", F.least(F.col("_k") + 1, n_col - 1)).join(
+        hi_v, [*keys, "_k1"])
+    res = res.withColumn("_q", F.col("_xk") + (F.col("_h") - F.col("_k")) * (F.col("_xk1") - F.col("_xk")))
+    out = res.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}")
+                                   for i in range(len(probs))])
+    return out if by else out.drop("_all")
+
+
+def _quartiles(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    q = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75])
+    return q.select(*keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+
+
 def group_stats(df: DataFrame, by: Sequence[str], cols: Sequence[str], name_col: str = "stat") -> DataFrame:
     """Per group and column: n, n_missing (NULL or NaN), mean, population stdev, max, min.
 
@@ -60,14 +117,13 @@ def describe(df: DataFrame, cols: Sequence[str], name_col: str = "measure",
             F.avg(v).alias(f"mean__{i}"),
             F.stddev_samp(v).alias(f"stddev__{i}"),
             F.min(v).alias(f"min__{i}"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q__{i}"),
             F.max(v).alias(f"max__{i}"),
         ]
     wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    for i, _ in enumerate(cols):
-        wide = wide.withColumns({f"q1__{i}": F.col(f"_q__{i}")[0], f"median__{i}": F.col(f"_q__{i}")[1],
-                                 f"q3__{i}": F.col(f"_q__{i}")[2]})
-    return _long(wide, by, cols, ["n", "mean", "stddev", "min", "q1", "median", "q3", "max"], name_col)
+    moments = _long(wide, by, cols, ["n", "mean", "stddev", "min", "max"], name_col)
+    quart = _quartiles(_stack(df, cols, by, name_col), [*by, name_col])
+    out = moments.join(quart, [*by, name_col], "left")
+    return out.select(*by, name_col, "n", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whisker: float | None = 1.5,
@@ -80,12 +136,10 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whiske
     """
     stacked = _stack(df, cols, by, name_col)
     keys = [*by, name_col]
-    quart = stacked.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.min("value").alias("_min"), F.max("value").alias("_max"))
-    quart = quart.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"), "_min", "_max")
+    moments = stacked.groupBy(*keys).agg(
+        F.count("value").alias("n"), F.min("value").alias("_min"), F.max("value").alias("_max"))
+    qs = _quartiles(stacked, keys)
+    quart = moments.join(qs, keys).select(*keys, "n", "q1", "median", "q3", "_min", "_max")
     if whisker is None:
         return quart.withColumnsRenamed({"_min": "lower_whisker", "_max": "upper_whisker"}).withColumn(
             "n_outliers", F.lit(0).cast("long"))

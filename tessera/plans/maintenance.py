@@ -135,9 +135,9 @@ def maint_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_histogram_density(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """100-bin histogram of cost from 0 to the maximum, with a Gaussian kernel density at bin centres."""
     costs = _costs(spark, data_dir).filter(F.col("cost").isNotNull()).select(F.col("cost").cast("double").alias("x"))
-    stats = costs.agg(F.count(F.lit(1)).alias("total"), F.max("x").alias("hi"), F.stddev_samp("x").alias("sd"),
-                      F.percentile("x", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    stats = stats.select("total", "hi", (F.lit(0.9) * F.least(F.col("sd"), (F.col("q")[1] - F.col("q")[0]) / 1.34)
+    moments = costs.agg(F.count(F.lit(1)).alias("total"), F.max("x").alias("hi"), F.stddev_samp("x").alias("sd"))
+    stats = profile.with_scalars(moments, profile.exact_quantiles(costs, [], "x", [0.25, 0.75]))
+    stats = stats.select("total", "hi", (F.lit(0.9) * F.least(F.col("sd"), (F.col("q1") - F.col("q0")) / 1.34)
                                      * F.pow(F.col("total"), -0.2)).alias("bw"))
     width = F.col("hi") / bins
     distinct = costs.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
