@@ -31,6 +31,8 @@ def _long(wide: DataFrame, keys: Sequence[str], cols: Sequence[str], stats: Sequ
 
 
 QUANTILE_BUCKETS = 256
+# Up to this many distinct (group, value) cells, each group is ranked in one window pass.
+QUANTILE_DIRECT_CELLS = 2_000_000
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
@@ -41,18 +43,25 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     a partial aggregate, cut into ``buckets`` ranges per group at approximate
     quantiles, and the bucket totals (a small table) locate every wanted
     order statistic. Only the buckets holding one are sorted, each on its own.
+    When there are few distinct (group, value) cells in all (a bounded number,
+    checked), every group is one bucket and the approximate cut is skipped.
     NULL values are ignored; a group without values gets no row.
     """
     keys = list(by) or ["_all"]
     if not by:
         df = df.withColumn("_all", F.lit(0))
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_x")).agg(
-        F.count(F.lit(1)).alias("_c"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*keys).agg(
-        F.percentile_approx("_x", fractions, 10 * buckets).alias("_edges"), F.sum("_c").alias("_n"))
-    staged = counts.join(edges, keys)
-    staged = staged.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
+        F.count(F.lit(1)).alias("_c")).cache()
+    if counts.count() <= QUANTILE_DIRECT_CELLS:
+        # Few distinct cells: one bucket per group, ranked directly.
+        edges = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+        staged = counts.join(edges, keys).withColumn("_b", F.lit(0))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        edges = counts.groupBy(*keys).agg(
+            F.percentile_approx("_x", fractions, 10 * buckets).alias("_edges"), F.sum("_c").alias("_n"))
+        staged = counts.join(edges, keys)
+        staged = staged.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
     totals = staged.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     w = Window.partitionBy(*keys).orderBy("_b")
     totals = totals.withColumn("_start", F.sum("_bc").over(w) - F.col("_bc"))

@@ -4,6 +4,8 @@ note topics, event-aligned training table, maintenance-type classifier and savin
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import LDA
@@ -14,7 +16,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.time import month_key, parse_date
+from tessera.functions.time import month_key, parse_date, parse_datetime
 from tessera.operators import evaluation, profile, sensors, tables, text
 from tessera.plans.reports import report
 from tessera.session import bounded_broadcast, run_dir
@@ -76,6 +78,17 @@ def write_reading_store(spark: SparkSession, data_dir: str, out_dir: str, curren
             "readings": save_table(clean, f"{out_dir}/readings")}
 
 
+def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected readings per well and reason (unparseable time, unknown tag, or both)."""
+    _, bad = load_readings(spark, data_dir)
+    time_ok = parse_datetime(F.col("record_time")).isNotNull()
+    known = read_table(spark, data_dir, "tag_map").select(F.col("tag_id").cast("long").alias("_tag")).distinct()
+    tagged = bad.join(F.broadcast(known), bad["tag_id"].cast("long") == known["_tag"], "left")
+    reason = (F.when(~time_ok & F.col("_tag").isNull(), "bad_time_and_tag")
+              .when(~time_ok, "bad_time").otherwise("unknown_tag"))
+    return tagged.groupBy("well_id", reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def daily_sensor_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean of every sensor on every well, with sensor names."""
     d = sensors.daily_means(sensor_reading_load(spark, data_dir), _tags(spark, data_dir))
@@ -239,8 +252,6 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> list[str]:
 
 def name_topics(topic_terms: list[list[tuple[str, float]]]) -> list[str]:
     """Name each topic by anchor words: the assignment of names to topics with the highest total weight."""
-    from itertools import permutations
-
     def score(terms, name):
         return sum(wt for term, wt in terms if any(a in term.split() for a in ANCHORS[name]))
 
@@ -454,3 +465,16 @@ p AS (SELECT CAST(cost AS DOUBLE) AS x, duration AS y FROM j WHERE cost IS NOT N
 r AS (SELECT min(x) AS lo, max(x) AS hi FROM p)
 SELECT CASE WHEN hi = lo THEN 1 ELSE least(greatest(CAST(floor((x - lo) / (hi - lo) * 10) AS INTEGER) + 1, 1), 10) END AS cost_bin,
        y AS duration, count(*) AS n FROM p, r GROUP BY ALL"""
+
+
+# Rejected readings per well and reason.
+READING_QUARANTINE_SQL = """
+WITH r AS (
+  SELECT well_id,
+         regexp_matches(record_time, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+           AND try_strptime(record_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL AS time_ok,
+         CAST(tag_id AS BIGINT) IN (SELECT tag_id FROM tag_map) AS tag_ok
+  FROM sensor_readings)
+SELECT well_id, CASE WHEN NOT time_ok AND NOT tag_ok THEN 'bad_time_and_tag' WHEN NOT time_ok THEN 'bad_time'
+                     ELSE 'unknown_tag' END AS reason, count(*) AS n
+FROM r WHERE NOT (time_ok AND tag_ok) GROUP BY ALL"""

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.time import parse_datetime
+from tessera.session import run_dir
+from tessera.sources.files import path_exists, read_table
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -149,7 +151,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    from tessera.sources.files import path_exists
     return path_exists(spark, path)
 
 
@@ -257,7 +258,6 @@ def _run(job: TelemetryJob, source: str) -> None:
 
 
 def _tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tessera.sources.files import read_table
     return read_table(spark, data_dir, "tag_map")
 
 
@@ -267,7 +267,6 @@ def _names(spark: SparkSession, data_dir: str) -> list[str]:
 
 def telemetry_stream_enrich(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the message log once through the enrich job and return the resolved readings."""
-    from tessera.session import run_dir
     stores = Stores(root or run_dir(spark, "telemetry"))
     _run(TelemetryJob(spark, _tags(spark, data_dir), _names(spark, data_dir), stores), _source(data_dir))
     return read_enriched(spark, stores)
@@ -275,7 +274,6 @@ def telemetry_stream_enrich(spark: SparkSession, data_dir: str, root: str | None
 
 def telemetry_stream_wide(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the message log into 30-second bucket rows per well and return the keyed table."""
-    from tessera.session import run_dir
     stores = Stores(root or run_dir(spark, "telemetry"))
     names = _names(spark, data_dir)
     _run(TelemetryJob(spark, _tags(spark, data_dir), names, stores, wide=True), _source(data_dir))
@@ -285,7 +283,6 @@ def telemetry_stream_wide(spark: SparkSession, data_dir: str, root: str | None =
 def telemetry_stream_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
                              model_path: str | None = None) -> DataFrame:
     """Score every streamed bucket row with the saved maintenance classifier (loaded once)."""
-    from tessera.session import run_dir
     stores = Stores(root or run_dir(spark, "telemetry"))
     if model_path is None:
         from tessera.plans import maintenance

@@ -60,3 +60,9 @@ def test_vocabulary_counts(spark, sf001):
     occ = [r.n_occurrences for r in v]
     assert occ == sorted(occ, reverse=True)
     assert all(r.n_notes <= r.n_occurrences for r in v)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_reading_quarantine_matches_sql(spark, data, request):
+    d = request.getfixturevalue(data)
+    assert_same_rows(m.reading_quarantine(spark, d), d, m.READING_QUARANTINE_SQL)

@@ -20,6 +20,20 @@ def test_exact_quantiles_match_numpy(spark):
         assert np.allclose(got[g], np.quantile(vals, probs), atol=1e-12)
 
 
+def test_exact_quantiles_bucketed_path(spark, monkeypatch):
+    # Force the bucketed path on a small table and compare with NumPy.
+    rnd = random.Random(2)
+    rows = [("a", rnd.gauss(0, 1)) for _ in range(2000)] + [("b", float(rnd.randint(0, 9))) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    monkeypatch.setattr(profile, "QUANTILE_DIRECT_CELLS", 10)
+    probs = [0.25, 0.5, 0.75, 0.99]
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in
+           profile.exact_quantiles(df, ["g"], "v", probs, buckets=8).collect()}
+    for g in "ab":
+        vals = np.array([v for gg, v in rows if gg == g])
+        assert np.allclose(got[g], np.quantile(vals, probs), atol=1e-12)
+
+
 def test_histogram_edges(spark):
     df = spark.createDataFrame([(float(x),) for x in [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10]] + [(None,)], "x double")
     h = {r.bin: r.n for r in profile.histogram(df, ["x"], 10).collect()}
