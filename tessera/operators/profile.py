@@ -35,23 +35,37 @@ QUANTILE_BUCKETS = 256
 QUANTILE_DIRECT_CELLS = 2_000_000
 
 
+def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-NULL values per group with their multiplicity ``_c`` (a partial aggregate), cached."""
+    return df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_x")).agg(
+        F.count(F.lit(1)).alias("_c")).cache()
+
+
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
                     buckets: int = QUANTILE_BUCKETS) -> DataFrame:
     """Exact quantiles (linear interpolation at position p*(n-1)) per group, one column ``q<i>`` per prob.
 
-    No group is ever gathered in one place: distinct values are counted with
-    a partial aggregate, cut into ``buckets`` ranges per group at approximate
+    NULL values are ignored; a group without values gets no row. See
+    ``quantiles_from_counts`` for how no group is gathered in one task.
+    """
+    keys = list(by) or ["_all"]
+    if not by:
+        df = df.withColumn("_all", F.lit(0))
+    out = quantiles_from_counts(value_counts(df, keys, value), keys, probs, buckets)
+    return out if by else out.drop("_all")
+
+
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
+                          buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Exact quantiles from a ``value_counts`` table.
+
+    Distinct values are cut into ``buckets`` ranges per group at approximate
     quantiles, and the bucket totals (a small table) locate every wanted
     order statistic. Only the buckets holding one are sorted, each on its own.
     When there are few distinct (group, value) cells in all (a bounded number,
     checked), every group is one bucket and the approximate cut is skipped.
-    NULL values are ignored; a group without values gets no row.
     """
-    keys = list(by) or ["_all"]
-    if not by:
-        df = df.withColumn("_all", F.lit(0))
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_x")).agg(
-        F.count(F.lit(1)).alias("_c")).cache()
+    keys = list(keys)
     if counts.count() <= QUANTILE_DIRECT_CELLS:
         # Few distinct cells: one bucket per group, ranked directly.
         edges = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
@@ -87,11 +101,11 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     res = res.withColumn("_q", F.col("_xk") + (F.col("_h") - F.col("_k")) * (F.col("_xk1") - F.col("_xk")))
     out = res.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}")
                                    for i in range(len(probs))])
-    return out if by else out.drop("_all")
+    return out
 
 
 def _quartiles(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    q = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75])
+    q = quantiles_from_counts(value_counts(long, keys, "value"), keys, [0.25, 0.5, 0.75])
     return q.select(*keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
 
 
@@ -139,26 +153,27 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whiske
               name_col: str = "column") -> DataFrame:
     """Box-plot numbers per column (and group): quartiles, whisker ends, outliers.
 
-    Quartiles come from one aggregate; fences are joined back to count the
-    values outside them and find the extreme values inside them. With
-    ``whisker=None`` the whiskers are unlimited (the minimum and maximum).
+    Everything comes from one cached table of distinct values with their
+    counts: exact quartiles, the fences, the extreme values inside them and
+    the number of values outside. With ``whisker=None`` the whiskers are
+    unlimited (the minimum and maximum).
     """
-    stacked = _stack(df, cols, by, name_col)
     keys = [*by, name_col]
-    moments = stacked.groupBy(*keys).agg(
-        F.count("value").alias("n"), F.min("value").alias("_min"), F.max("value").alias("_max"))
-    qs = _quartiles(stacked, keys)
-    quart = moments.join(qs, keys).select(*keys, "n", "q1", "median", "q3", "_min", "_max")
+    counts = value_counts(_stack(df, cols, by, name_col), keys, "value")
+    moments = counts.groupBy(*keys).agg(F.sum("_c").alias("n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"))
+    q = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75])
+    quart = moments.join(q.select(*keys, F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                                  F.col("q2").alias("q3")), keys)
     if whisker is None:
         return quart.withColumnsRenamed({"_min": "lower_whisker", "_max": "upper_whisker"}).withColumn(
             "n_outliers", F.lit(0).cast("long"))
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*keys, (F.col("q1") - whisker * iqr).alias("_lo"), (F.col("q3") + whisker * iqr).alias("_hi"))
-    inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
-    ends = stacked.join(fences, keys).groupBy(*keys).agg(
-        F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
-        F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
-        F.count_if(~inside).alias("n_outliers"))
+    inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
+    ends = counts.join(fences, keys).groupBy(*keys).agg(
+        F.min(F.when(inside, F.col("_x"))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col("_x"))).alias("upper_whisker"),
+        F.sum(F.when(~inside, F.col("_c")).otherwise(0)).cast("long").alias("n_outliers"))
     return quart.drop("_min", "_max").join(ends, keys, "left")
 
 
