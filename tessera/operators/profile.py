@@ -67,15 +67,12 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
     """
     keys = list(keys)
     if counts.count() <= QUANTILE_DIRECT_CELLS:
-        # Few distinct cells: one bucket per group, ranked directly.
-        edges = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-        staged = counts.join(edges, keys).withColumn("_b", F.lit(0))
-    else:
-        fractions = [i / buckets for i in range(1, buckets)]
-        edges = counts.groupBy(*keys).agg(
-            F.percentile_approx("_x", fractions, 10 * buckets).alias("_edges"), F.sum("_c").alias("_n"))
-        staged = counts.join(edges, keys)
-        staged = staged.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
+        return _direct_quantiles(counts, keys, probs)
+    fractions = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*keys).agg(
+        F.percentile_approx("_x", fractions, 10 * buckets).alias("_edges"), F.sum("_c").alias("_n"))
+    staged = counts.join(edges, keys)
+    staged = staged.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
     totals = staged.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     w = Window.partitionBy(*keys).orderBy("_b")
     totals = totals.withColumn("_start", F.sum("_bc").over(w) - F.col("_bc"))
@@ -104,6 +101,25 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
     return out
 
 
+def _direct_quantiles(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Rank every group's distinct values in one window pass (bounded: few cells in all)."""
+    w = Window.partitionBy(*keys).orderBy("_x")
+    ranked = counts.withColumns({
+        "_hi": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_n": F.sum("_c").over(Window.partitionBy(*keys)),
+    }).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    aggs, outs = [F.first("_n").alias("_n")], []
+    for i, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        k = F.floor(h)
+        k1 = F.least(k + 1, F.col("_n") - 1)
+        aggs += [F.max(F.when((F.col("_lo") <= k) & (k < F.col("_hi")), F.col("_x"))).alias(f"_a{i}"),
+                 F.max(F.when((F.col("_lo") <= k1) & (k1 < F.col("_hi")), F.col("_x"))).alias(f"_b{i}")]
+        hh = F.lit(float(p)) * (F.col("_n") - 1)
+        outs.append((F.col(f"_a{i}") + (hh - F.floor(hh)) * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"q{i}"))
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, *outs)
+
+
 def _quartiles(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     q = quantiles_from_counts(value_counts(long, keys, "value"), keys, [0.25, 0.5, 0.75])
     return q.select(*keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))

@@ -105,7 +105,8 @@ def sensor_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r between sensors over (well, day) daily means."""
-    d = daily_sensor_means(spark, data_dir)
+    # The daily means are read twice (names that occur, then the pivot), so they are cached.
+    d = daily_sensor_means(spark, data_dir).cache()
     names = sorted(r[0] for r in d.select("sensor_name").distinct().collect())
     wide = d.groupBy("well_id", "day").pivot("sensor_name", names).agg(F.first("value"))
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
