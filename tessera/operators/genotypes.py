@@ -32,6 +32,23 @@ def _field(parts: Column, i: int) -> Column:
     return F.when((v != ".") & (v != ""), v)
 
 
+def read_vcf_text(spark, path: str) -> DataFrame:
+    """Variant-call text (plain or ``.gz``) to one record per row with its list of calls.
+
+    Header lines (``#``) are skipped; the body is tab-separated with the
+    calls from the tenth field on. Block-gzip files named ``.bgz`` are not
+    decodable by the text reader and must be renamed ``.gz`` first.
+    """
+    if path.endswith(".bgz"):
+        raise ValueError("rename block-gzip input to .gz so the text reader can decode it")
+    lines = spark.read.text(path).filter(~F.col("value").startswith("#"))
+    f = F.split(F.col("value"), "\t")
+    return lines.select(
+        f[0].alias("contig"), f[1].cast("long").alias("pos"), f[2].alias("id"), f[3].alias("ref"), f[4].alias("alt"),
+        F.when(f[5] != ".", f[5]).try_cast("double").alias("qual"), f[6].alias("filter"), f[7].alias("info"),
+        f[8].alias("format"), F.slice(f, 10, F.size(f)).alias("calls"))
+
+
 def import_calls(records: DataFrame, samples: DataFrame) -> DataFrame:
     """Long genotype table from variant-call records, one row per record and sequenced sample.
 

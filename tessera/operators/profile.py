@@ -307,3 +307,23 @@ def joint_distribution(df: DataFrame, cols: Sequence[str], bins: int = 10, by: S
     cells = binned.select(*by, F.inline(F.array(*pairs)))
     cells = cells.filter(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
     return cells.groupBy("column_a", "column_b", *by, "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def kernel_density(df: DataFrame, value: str, grid: Sequence[float], adjust: float = 1.0) -> DataFrame:
+    """Gaussian kernel density at each grid point, Silverman's bandwidth times ``adjust``.
+
+    Distinct values are counted first, so the work is distinct values times
+    grid points; the grid is a small literal table.
+    """
+    x = df.select(F.col(value).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    moments = x.agg(F.count(F.lit(1)).alias("total"), F.stddev_samp("x").alias("sd"))
+    iqr = exact_quantiles(x, [], "x", [0.25, 0.75])
+    bw = with_scalars(moments, iqr).select(
+        "total", (F.lit(0.9 * adjust) * F.least(F.col("sd"), (F.col("q1") - F.col("q0")) / 1.34)
+                  * F.pow(F.col("total"), -0.2)).alias("bw"))
+    counts = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    points = with_scalars(counts, bw).withColumn("at", F.explode(F.array(*[F.lit(float(g)) for g in grid])))
+    z = (F.col("at") - F.col("x")) / F.col("bw")
+    return points.groupBy("at").agg(
+        (F.sum(F.col("c") * F.exp(-0.5 * z * z)) / (F.first("total") * F.first("bw") * (2 * 3.141592653589793) ** 0.5))
+        .alias("density")).withColumnRenamed("at", value)

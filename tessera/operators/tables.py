@@ -114,3 +114,17 @@ def filter_intervals(df: DataFrame, intervals: DataFrame, key: str, pos: str, st
     cond = ((probe[key] == ivs["_k"]) & (probe["_b"] == ivs["_b"]) &
             (probe[pos] >= ivs["_s"]) & (probe[pos] <= ivs["_e"]))
     return probe.join(ivs, cond, "left_semi").drop("_b")
+
+
+def distinct_values(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """The sorted set of a column's values (per group when ``by`` is given)."""
+    if by:
+        return df.groupBy(*by).agg(F.sort_array(F.collect_set(col)).alias(f"{col}_values"))
+    return df.select(col).distinct()
+
+
+def annotate(df: DataFrame, other: DataFrame, on: Sequence[str], root: str) -> DataFrame:
+    """Attach the other table's remaining columns as one struct ``root``; unmatched rows keep NULL."""
+    rest = [c for c in other.columns if c not in on]
+    packed = other.select(*on, F.struct(*rest).alias(root))
+    return df.join(packed, list(on), "left")

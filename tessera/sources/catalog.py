@@ -38,3 +38,26 @@ def unpublish(spark: SparkSession, database: str, views: tuple[str, ...] = ()) -
     for name in views:
         spark.catalog.dropTempView(name)
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(database)} CASCADE")
+
+
+def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+                      schema: str | None = None, options: Mapping[str, str] = {},
+                      comments: Mapping[str, str] = {}) -> DataFrame:
+    """A catalog table over files that already exist (CSV with a header, Parquet...).
+
+    ``schema`` is a DDL column list; ``comments`` attaches a comment to columns.
+    The data stay where they are: dropping the table leaves the files.
+    """
+    cols = ""
+    if schema:
+        parts = []
+        for col in schema.split(","):
+            col = col.strip()
+            col_name = col.split()[0]
+            note = comments.get(col_name)
+            parts.append(f"{col} COMMENT '{note}'" if note else col)
+        cols = "(" + ", ".join(parts) + ")"
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+    opt_sql = f" OPTIONS ({opts})" if opts else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt}{opt_sql} LOCATION '{path}'")
+    return spark.table(name)
