@@ -34,10 +34,12 @@ LDA_ITERATIONS = 10
 LDA_SEED = 11
 # Words that identify each topic: failure and repair, planned service, inspections with nothing found.
 ANCHORS = {
-    "Corrective": ["repair", "failure", "failed", "tripped", "swapped", "replaced", "restarted", "seized", "leak",
-                   "broken", "fault"],
-    "Preventive": ["planned", "service", "scheduled", "routine", "tightened", "lubricated", "greased", "wear"],
-    "Healthy": ["check", "inspection", "survey", "nothing", "ok", "nominal", "normal", "report"],
+    "Corrective": ["repair", "failure", "failed", "tripped", "seized", "collapsed", "sheared", "overheated",
+                   "offline", "replaced", "swapped", "restarted", "leak", "broken", "fault"],
+    "Preventive": ["planned", "service", "preventive", "overhaul", "lubrication", "lubricated", "greased", "filter",
+                   "change", "tightened"],
+    "Healthy": ["check", "inspection", "survey", "visual", "quarterly", "walk", "nothing", "ok", "nominal", "normal",
+                "report"],
 }
 # Cost of a correctly predicted event by type; None keeps the billed cost.
 POLICY = {"Healthy": 0, "Corrective": 30000, "Preventive": None}
