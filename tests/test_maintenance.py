@@ -66,3 +66,20 @@ def test_vocabulary_counts(spark, sf001):
 def test_reading_quarantine_matches_sql(spark, data, request):
     d = request.getfixturevalue(data)
     assert_same_rows(m.reading_quarantine(spark, d), d, m.READING_QUARANTINE_SQL)
+
+
+def test_classifier_finds_planted_sensors(spark, scratch):
+    # At sf0.1 the held-out part has enough events; the smaller tables hold a handful.
+    import os
+    from tests.conftest import data_root
+    from tessera.plans.reports import reported
+    d = os.path.join(data_root(), "sf0.1")
+    out = m.maint_type_classifier(spark, d, scratch).toPandas()
+    majority = out.maintenance_type.value_counts().iloc[0] / len(out)
+    accuracy = (out.maintenance_type == out.predicted_type).mean()
+    assert accuracy > majority
+    assert ((out.probability >= 0) & (out.probability <= 1)).all()
+    top = {name for name, _, _ in reported("maint_type_classifier")["importances"][:4]}
+    # Readings that rise before failures: discharge pressure, bearing temperature, radial vibration, motor current.
+    assert len(top & {"discharge_pressure", "bearing_temp", "vibration_radial", "motor_current"}) >= 3
+    assert os.path.isdir(os.path.join(scratch, "type_classifier"))
