@@ -7,7 +7,7 @@ is one lazy plan; the QC recap writes the cleaned data set for re-reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import genotypes as gx
@@ -231,9 +231,9 @@ def fisher_association(spark: SparkSession, data_dir: str) -> DataFrame:
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected against observed -log10 p of the linear scan, ranked by p.
 
-    Ranks come from a global sort: the sorted rows are numbered per
-    partition and offset by the sizes of the earlier partitions, so no
-    single task sees every row.
+    Ranks come from ``global_rank``: rows are numbered within value ranges
+    and offset by the sizes of the earlier ranges, so no single task sees
+    every row.
     """
     p = linear_association(spark, data_dir).filter(F.col("p_value").isNotNull() & ~F.isnan("p_value")).cache()
     ranked = global_rank(p.select(*VARIANT, "p_value"), ["p_value", *VARIANT])
@@ -242,13 +242,22 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
                          (-F.log10("p_value")).alias("observed"))
 
 
-def global_rank(df: DataFrame, order: list[str], out: str = "rank") -> DataFrame:
-    """1-based position in a total order, computed with a distributed sort and per-partition offsets."""
-    spark = df.sparkSession
-    ordered = df.orderBy(*order)
-    schema = ordered.schema.add(out, "long")
-    rdd = ordered.rdd.zipWithIndex().map(lambda t: (*t[0], t[1] + 1))
-    return spark.createDataFrame(rdd, schema)
+def global_rank(df: DataFrame, order: list[str], out: str = "rank", buckets: int = 64) -> DataFrame:
+    """1-based position in a total order, without a single-partition window.
+
+    Rows are cut into ``buckets`` ranges of the first ordering column at
+    approximate quantiles (equal values share a range), each range is
+    numbered on its own, and the sizes of the earlier ranges (a table of at
+    most ``buckets`` rows) are added as offsets.
+    """
+    first = order[0]
+    cuts = df.agg(F.percentile_approx(first, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("_e"))
+    staged = with_scalars(df, cuts).withColumn("_b", F.size(F.filter("_e", lambda e: e < F.col(first)))).drop("_e")
+    sizes = staged.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_b", (F.sum("_size").over(Window.orderBy("_b")) - F.col("_size")).alias("_off"))
+    within = Window.partitionBy("_b").orderBy(*order)
+    ranked = staged.join(F.broadcast(offsets), "_b").withColumn(out, F.row_number().over(within) + F.col("_off"))
+    return ranked.drop("_b", "_off")
 
 
 def interval_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,22 @@ def test_pca_scores_uncorrelated(spark, sf001):
     gram = m.T @ m
     off = gram - np.diag(np.diag(gram))
     assert np.max(np.abs(off)) < 1e-6 * np.max(np.abs(np.diag(gram)))
+
+
+def test_global_rank_is_a_total_order(spark):
+    import random
+    rnd = random.Random(4)
+    # Made-up p-values with ties, ordered by value then key.
+    rows = [(rnd.choice([0.5, 0.25, rnd.random()]), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "p double, k long")
+    got = {r.k: r.rank for r in gen.global_rank(df, ["p", "k"], buckets=16).collect()}
+    want = {k: i + 1 for i, (_, k) in enumerate(sorted(rows))}
+    assert got == want
+
+
+def test_qq_points(spark, sf001):
+    q = gen.qq_points(spark, sf001).orderBy("rank").toPandas()
+    n = len(q)
+    assert list(q["rank"]) == list(range(1, n + 1))
+    assert np.allclose(q["expected"], -np.log10(np.arange(1, n + 1) / n))
+    assert (q["observed"].diff().dropna() <= 1e-12).all()
