@@ -160,7 +160,8 @@ def cost_histogram_density(spark: SparkSession, data_dir: str, bins: int = 100)
     # Each distinct value contributes to every bin centre: |distinct values| x bins rows, grown linearly.
     grid = profile.with_scalars(distinct, stats).withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     centre = (F.col("bin") - 0.5) * width
-    z = (centre - F.col("x")) / F.col("bw")
+    # A zero bandwidth (all costs equal) gives no density rather than a division error.
+    z = F.try_divide(centre - F.col("x"), F.col("bw"))
     per_bin = grid.groupBy("bin").agg(
         F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("_k"),
         F.sum(F.when(profile.bin_index(F.col("x"), F.lit(0.0), F.col("hi"), bins) == F.col("bin"), F.col("c"))
@@ -169,8 +170,8 @@ def cost_histogram_density(spark: SparkSession, data_dir: str, bins: int = 100)
     w = F.col("hi") / bins
     return per_bin.select(
         F.col("bin").cast("int"), ((F.col("bin") - 1) * w).alias("lo"), (F.col("bin") * w).alias("hi"),
-        F.col("n").cast("long"), (F.col("n") / (F.col("total") * w)).alias("hist_density"),
-        (F.col("_k") / (F.col("total") * F.col("bw") * F.sqrt(F.lit(2 * 3.141592653589793)))).alias("kde"))
+        F.col("n").cast("long"), F.try_divide(F.col("n"), F.col("total") * w).alias("hist_density"),
+        F.try_divide(F.col("_k"), F.col("total") * F.col("bw") * F.sqrt(F.lit(2 * 3.141592653589793))).alias("kde"))
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
