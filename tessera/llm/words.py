@@ -26,7 +26,8 @@ ALPHANUMERIC = ((_lower >= 97) & (_lower <= 122)) | ((_bytes >= 48) & (_bytes <=
 
 
 class Words(NamedTuple):
-    """The words of consecutive rows: ``hashes[bounds[i]:bounds[i + 1]]`` are those of row i."""
+    """The words of consecutive rows: ``hashes[bounds[i]:bounds[i + 1]]`` are those of row i,
+    whose bytes are ``data[rows[i]:rows[i + 1]]``."""
 
     first_row: int
     hashes: np.ndarray
@@ -34,6 +35,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    rows: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,7 +106,7 @@ def words(texts, kind: np.ndarray, fold_case: bool = False, block_bytes: int = 1
         edge = rows[rows > 0] - 1
         stops[edge] = inside[edge]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        yield Words(row, spans(value[part], starts, ends), np.searchsorted(starts, rows), starts, ends, part)
+        yield Words(row, spans(value[part], starts, ends), np.searchsorted(starts, rows), starts, ends, part, rows)
         row = last
 
 
