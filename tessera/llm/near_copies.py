@@ -217,3 +217,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked when their sets of three-word shingles overlap by 85% or more."""
     return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle=3, percent=85)
+
+
+def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text``, ...) with one document of each group of near copies."""
+    found = stored(near_copies(docs, shingle=shingle, percent=percent), "near_copies")
+    gone = found.filter("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
+    left = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    repeated = stored(found.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, left["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    return once.union(left.join(repeated, left["doc_id"].eqNullSafe(F.col("_id")), "left_semi").dropDuplicates())
