@@ -135,7 +135,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a bucket's component mix and may still link.
+    """Pairs from different components of one bucket that may still link.
 
     Two components that are to be joined need a pair whose common shingles occur in both of
     them, so only shingles found in several components count. A set of n needs
@@ -155,9 +155,12 @@ def _open_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent:
               .withColumn("common", F.count("*").over(of_set))
               .filter(F.col("rank") <= F.col("common") - least + 1).select("shingle", "set", "root", "n"))
     prefix = stored(prefix, "rare_shingles")
-    other = prefix.select("shingle", F.col("set").alias("set2"), F.col("root").alias("root2"), F.col("n").alias("n2"))
-    return (prefix.join(other, "shingle").filter("root < root2").filter(_near_sizes("n", "n2", percent))
-            .select(F.col("set").alias("a"), F.col("set2").alias("b")).distinct())
+    # Two hubs per shingle, drawn anew for each: every pair of up to three sets, and never all of many.
+    drawn = F.struct(F.xxhash64("set", "shingle").alias("draw"), "set", "root", "n")
+    hubs = prefix.groupBy("shingle").agg(F.min(drawn).alias("lo"), F.max(drawn).alias("hi"))
+    pairs = prefix.join(hubs, "shingle").select("set", "root", "n", F.explode(F.array("lo", "hi")).alias("hub"))
+    return (pairs.filter("root != hub.root").filter(_near_sizes("n", "hub.n", percent))
+            .select(F.greatest("set", "hub.set").alias("a"), F.least("set", "hub.set").alias("b")).distinct())
 
 
 def _near_sizes(x: str, y: str, percent: int) -> Column:
@@ -176,8 +179,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     2. A bucket of m sets gives m - 1 candidates, not m * m: each set with the bucket's
        hub, the one found in the fullest buckets (usually the original of many edits).
        They are verified on the full sets, and the links give components.
-    3. Buckets that still hold several components are searched for links between these
-       by their rare common shingles, which finds the links that hubs missed.
+    3. In buckets that still hold several components, sets are compared once more with
+       others that have the same rare shingles, which finds links that hubs missed.
 
     Null and empty texts have no shingles and no links. Equal sets are merged before
     anything is compared, so exact copies cost nothing. Null ids are never a group's
