@@ -71,7 +71,9 @@ class _Block:
         self.text = np.zeros(len(row) + len(block.bounds), np.uint64)
         self.text[self.place] = block.hashes
         name, low, high = symbols(self.text)
-        inner = (high - low <= window) & (name != 0)
+        gaps = np.r_[0, np.cumsum(self.text == 0)]
+        inner = (low >= 0) & (high <= len(self.text)) & (high - low <= window)
+        inner[inner] = gaps[high[inner]] == gaps[low[inner]]
         self.names, self.low, self.high = name[inner], low[inner], high[inner]
 
     def candidates(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
