@@ -51,57 +51,72 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for word, i in vocabulary.items() if word.startswith(_SPACE)]] = True
+        self.marks = dict(zip(",.", self._whole([",", "."])))
         self.known: dict[str, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of ``" " + piece`` for each piece, encoded in long texts."""
-        found = []
-        for ids in self._whole([" " + " ".join(pieces[i : i + 2000]) for i in range(0, len(pieces), 2000)]):
-            starts, data = np.flatnonzero(self.opens_word[ids]) * ids.itemsize, ids.tobytes()
-            found += [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
-        return found
-
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text, as little-endian integers."""
-        uneven = pc.match_substring_regex(texts, _UNEVEN).to_pylist()
-        texts = texts.to_pylist()
-        whole = [i for i, x in enumerate(uneven) if x or not texts[i]]
-        done = dict(zip(whole, (ids.tobytes() for ids in self._whole([texts[i] for i in whole]))))
-        even = [i for i in range(len(texts)) if i not in done]
-        first = dict(zip(even, self._whole([texts[i].partition(" ")[0] for i in even])))
-        rest = {i: texts[i].split(" ")[1:] for i in even}
-        known = self.known
-        ids = {i: list(map(known.get, pieces)) for i, pieces in rest.items()}
-        gaps = [i for i in even if None in ids[i]]
-        fresh = list({piece for i in gaps for piece, x in zip(rest[i], ids[i]) if x is None})
-        new = dict(zip(fresh, self._pieces(fresh)))
-        for i in gaps:
-            ids[i] = [new[piece] if x is None else x for piece, x in zip(rest[i], ids[i])]
-        if len(known) < REMEMBERED:
-            known.update(new)
-        for i in even:
-            done[i] = first[i].tobytes() + b"".join(ids[i])
-        return [done[i] for i in range(len(texts))]
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of ``" " + piece`` for each piece, encoded in long texts.
+
+        A comma or full stop behind a letter is a token of its own, so only what stands
+        before it is encoded.
+        """
+        marked = [p for p in pieces if p[-1:] in self.marks and p[-2:-1].isalpha()]
+        plain = list({*pieces, *(p[:-1] for p in marked)}.difference(marked, self.known))
+        new = {}
+        for first in range(0, len(plain), 2000):
+            part = plain[first : first + 2000]
+            data = self._whole([" " + " ".join(part)])[0]
+            starts = (np.flatnonzero(self.opens_word[np.frombuffer(data, self.dtype)]) * self.dtype.itemsize).tolist()
+            new.update(zip(part, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
+        for p in marked:
+            new[p] = (new.get(p[:-1]) or self.known[p[:-1]]) + self.marks[p[-1]]
+        return new
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, ``end_id`` behind each, and how many each has."""
+        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        pieces = pc.split_pattern(pc.if_else(uneven, pa.scalar("", texts.type), texts), " ")
+        first = pieces.offsets.to_numpy()[:-1]
+        coded = pieces.values.dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.int64)
+        distinct = coded.dictionary.to_pylist()
+        found = list(map(self.known.get, distinct))
+        fresh = [p for p, x in zip(distinct, found) if x is None]
+        new = self._learn(fresh)
+        found = [new[p] if x is None else x for p, x in zip(distinct, found)]
+        if len(self.known) < REMEMBERED:
+            self.known.update(new)
+        # The first piece has no space before it.
+        heads = [t if x else t.partition(" ")[0] for t, x in zip(texts.to_pylist(), uneven.to_pylist())]
+        codes[first] = len(found) + np.arange(len(heads))
+        found += self._whole(heads)
+        bank = np.frombuffer(b"".join(found), self.dtype)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        ends = np.cumsum(lengths)
+        ids = bank[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+        last = ends[np.r_[first[1:], len(codes)] - 1]
+        return np.insert(ids, last, end_id), np.diff(last, prepend=0) + 1
 
 
 def _writer(definition, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoders.get(definition.value) or _encoders.setdefault(definition.value, Encoder(definition.value))
-        end = np.array([end_id], encode.dtype).tobytes()
-        index, tokens = [], 0
+        index, tokens = [np.empty((0, 2), "<i8")], 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                rows = [ids + end for ids in encode(text_column(part.column("text")))]
-                for doc, ids in zip(part.column("id").to_pylist(), rows):
-                    index.append((NO_ID if doc is None else doc, tokens))
-                    tokens += len(ids) // encode.dtype.itemsize
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["data"])
-        if index:
-            footer = np.array([*np.array(index, "<i8").ravel(), encode.dtype.itemsize, len(index), tokens], "<i8")
+            for first in range(0, batch.num_rows, 4000):
+                part = batch.slice(first, 4000)
+                ids, counts = encode(text_column(part.column("text")), end_id)
+                names = part.column("id").fill_null(NO_ID).to_numpy()
+                index.append(np.column_stack([names, tokens + np.cumsum(counts) - counts]))
+                tokens += len(ids)
+                yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], ["data"])
+        index = np.concatenate(index)
+        if len(index):
+            footer = np.r_[index.ravel(), encode.dtype.itemsize, len(index), tokens].astype("<i8")
             yield pa.RecordBatch.from_arrays([pa.array([footer.tobytes()], pa.binary())], ["data"])
 
     return write
