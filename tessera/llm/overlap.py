@@ -223,9 +223,14 @@ def words_covered(matches: Column) -> Column:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` (``doc_id``, ``text``, ...) that repeat no benchmark item, all columns kept."""
-    found = benchmark_matches(docs, benchmark, window).filter(F.size("matches") > 0).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_hit")), "left_anti")
+    """The rows of ``docs`` (``doc_id``, ``text``, ...) that repeat no benchmark item, all columns kept.
+
+    Rows that repeat an id are judged by their own text.
+    """
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = benchmark_matches(docs.select(row.alias("row"), "text"), benchmark, window, id_col="row")
+    hit = found.filter(F.size("matches") > 0).select(F.col("row").alias("_hit")).distinct()
+    return docs.join(hit, row == F.col("_hit"), "left_anti")
 
 
 def document_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
