@@ -106,6 +106,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                   for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("total"), pa.array(shared, pa.int64())],
                                          ["a", "b", "total", "shared"])
+    pa.default_memory_pool().release_unused()
 
 
 def band_shape(percent: int) -> tuple[int, int]:

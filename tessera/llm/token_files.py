@@ -25,8 +25,8 @@ from tessera.session import run_dir
 
 #: Stands for a null document id in the index.
 NO_ID = -(2**63)
-#: Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Pieces of text whose ids a worker remembers, and texts that are encoded at once.
+REMEMBERED, SLICE = 500_000, 2000
 #: White space next to white space or at an end, and any beyond space and line feed.
 _UNEVEN = r"\s\s|^\s|\s$|[\t\r\f\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _SPACE = "\u0120"
@@ -97,7 +97,9 @@ class Encoder:
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
         starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         ends = np.cumsum(lengths)
-        ids = bank[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+        place = np.repeat((starts - ends + lengths).astype(np.int32), lengths)
+        place += np.arange(ends[-1], dtype=np.int32)
+        ids = bank[place]
         last = ends[np.r_[first[1:], len(codes)] - 1]
         return np.insert(ids, last, end_id), np.diff(last, prepend=0) + 1
 
@@ -107,8 +109,8 @@ def _writer(definition, end_id: int) -> Callable:
         encode = _encoders.get(definition.value) or _encoders.setdefault(definition.value, Encoder(definition.value))
         index, tokens = [np.empty((0, 2), "<i8")], 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 4000):
-                part = batch.slice(first, 4000)
+            for first in range(0, batch.num_rows, SLICE):
+                part = batch.slice(first, SLICE)
                 ids, counts = encode(text_column(part.column("text")), end_id)
                 names = part.column("id").fill_null(NO_ID).to_numpy()
                 index.append(np.column_stack([names, tokens + np.cumsum(counts) - counts]))

@@ -108,6 +108,7 @@ def words(texts, kind: np.ndarray, fold_case: bool = False, block_bytes: int = 1
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         yield Words(row, spans(value[part], starts, ends), np.searchsorted(starts, rows), starts, ends, part, rows)
         row = last
+    pa.default_memory_pool().release_unused()
 
 
 def rows_of(bounds: np.ndarray) -> np.ndarray:
