@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.graph import connected_components
 from tessera.llm.store import stored
-from tessera.llm.words import NOT_SPACE, grams, mix, spans, words
+from tessera.llm.words import NOT_SPACE, grams, mix, small_batches, spans, words
 
 #: Bins of a signature, and the share of pairs right at the threshold that may share no band.
 BINS, MISSED = 256, 1e-5
@@ -75,7 +75,7 @@ def _fingerprint(shingles: np.ndarray) -> int:
 def _signer(size: int, bands: int, band_rows: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = _probes(bands * band_rows)
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, prints, keys = [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 counts.append(len(shingles))
@@ -91,7 +91,7 @@ def _signer(size: int, bands: int, band_rows: int) -> Callable:
 def _set_builder(size: int) -> Callable:
     """Only texts that have the set they stand for: rows may repeat an id with another text."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             wanted = batch.column("set").to_pylist()
             sets = [(k, s.tobytes()) for k, s in zip(wanted, shingle_sets(batch.column("text"), size)) if len(s) and _fingerprint(s) == k]
             yield pa.RecordBatch.from_arrays(
@@ -101,7 +101,7 @@ def _set_builder(size: int) -> Callable:
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         shared = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
                   for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("total"), pa.array(shared, pa.int64())],
@@ -126,7 +126,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
         if sets:
             row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])

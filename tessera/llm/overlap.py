@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import ALPHANUMERIC, grams, words
+from tessera.llm.words import ALPHANUMERIC, grams, small_batches, words
 
 #: Characters of benchmark text that go to every executor at once; more are searched in turns.
 BLOCK_CHARS = 50_000_000
 #: Bytes of training text under one suffix array.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 MATCHES = "array<struct<item:{0},item_start:long,start:long,end:long>>"
 
 
@@ -148,7 +148,7 @@ def _searcher(broadcast, id_type: pa.DataType) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items: Items = broadcast.value
         begins = np.flatnonzero(items.sequence == -1) + 1
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, found = [], []
             for block in words(batch.column("text"), ALPHANUMERIC, fold_case=True, block_bytes=SHARD_BYTES):
                 n = len(block.hashes)

@@ -80,6 +80,13 @@ def text_column(column) -> pa.Array:
     return column.cast(pa.large_string()).fill_null("")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that less of them is converted at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def words(texts, kind: np.ndarray, fold_case: bool = False, block_bytes: int = 1 << 20) -> Iterator[Words]:
     """Words of each row, for blocks of rows of about ``block_bytes`` bytes.
 
