@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 _DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 
@@ -14,7 +14,7 @@ def parse_datetime(text: Column) -> Column:
 
     The shape is checked with one pattern; fields are cut by position and assembled with
     ``try_make_timestamp_ntz``, so impossible dates (month 13, 30 February)
-    are NULL too and the session time zone plays no part.
+    and seconds beyond 59 are NULL too and the session time zone plays no part.
     """
     ok = text.rlike(_DATETIME)
     pos = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
