@@ -30,9 +30,18 @@ def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "pre
         F.count(F.lit(1)).alias("n"))
 
 
-def confusion_wide(df: DataFrame, classes: Sequence, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Zero-filled matrix: one row per actual class, one column per predicted class."""
-    return df.groupBy(label).pivot(prediction, list(classes)).count().na.fill(0)
+def full_confusion(df: DataFrame, classes: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Confusion counts of every pair of ``classes``, also those that never occur.
+
+    ``share`` is the part of the actual class, NULL for a class without rows.
+    """
+    every = F.array(*[F.lit(c) for c in classes])
+    grid = df.sparkSession.range(1).select(F.explode(every).alias("actual")).withColumn("predicted", F.explode(every))
+    counts = confusion_matrix(df, label, prediction).withColumnsRenamed({"label": "actual", "prediction": "predicted"})
+    n = F.coalesce("n", F.lit(0)).alias("n")
+    filled = grid.join(counts, ["actual", "predicted"], "left").select("actual", "predicted", n)
+    of_class = F.sum("n").over(Window.partitionBy("actual"))
+    return filled.withColumn("share", F.try_divide(F.col("n"), of_class))
 
 
 def auroc(df: DataFrame, label: str = "label", score: str = "score") -> float:

@@ -150,11 +150,14 @@ def variant_qc(g: DataFrame, n_samples: Column | int) -> DataFrame:
 
 
 def hwe_by_group(g: DataFrame, samples: DataFrame, group: str, female: str = "is_female") -> DataFrame:
-    """HWE per variant and sample group; off the autosomes only females count."""
+    """HWE per variant and sample group; off the autosomes only females count.
+
+    A group without females has a row with no calls there.
+    """
     s = samples.select("sample", group, female)
     joined = g.join(F.broadcast(s), "sample")
-    joined = joined.filter(~F.col("contig").isin(*AUTOSOME_EXCLUDED) | F.coalesce(F.col(female), F.lit(False)))
-    per = joined.groupBy(*VARIANT, group).agg(
+    counts = ~F.col("contig").isin(*AUTOSOME_EXCLUDED) | F.coalesce(F.col(female), F.lit(False))
+    per = joined.withColumn("gt", F.when(counts, F.col("gt"))).groupBy(*VARIANT, group).agg(
         F.count("gt").alias("n_called"), F.count_if(F.col("gt") == 1).alias("n_het"),
         F.coalesce(F.sum("gt"), F.lit(0)).cast("long").alias("ac"))
     af = F.when(F.col("n_called") > 0, F.col("ac") / (2 * F.col("n_called")))

@@ -36,7 +36,8 @@ def zscore(df: DataFrame, by: Sequence[str], cols: Mapping[str, str], negate: Se
     exprs = {}
     for out, src in cols.items():
         s = F.stddev_pop(src).over(w)
-        z = F.when(s != 0, (F.col(src) - F.avg(src).over(w)) / s)
+        varies = F.min(src).over(w) < F.max(src).over(w)  # rounding can give equal values a deviation
+        z = F.when(varies & (s != 0), (F.col(src) - F.avg(src).over(w)) / s)
         exprs[out] = -z if out in negate else z
     return df.withColumns(exprs)
 
@@ -45,7 +46,9 @@ def weighted_rate_zscore(df: DataFrame, by: Sequence[str], out: str, rate: str,
     """z-score of ``(rate - cohort mean of rate) * volume``; the mean is unweighted."""
     tmp = f"_v_{out}"
     w = Window.partitionBy(*by)
-    staged = df.withColumn(tmp, (F.col(rate) - F.avg(rate).over(w)) * F.col(volume))
+    equal = F.min(rate).over(w) == F.max(rate).over(w)
+    centred = F.when(equal, F.col(rate) - F.col(rate)).otherwise(F.col(rate) - F.avg(rate).over(w))
+    staged = df.withColumn(tmp, centred * F.col(volume))
     return zscore(staged, by, {out: tmp}).drop(tmp)
 
 

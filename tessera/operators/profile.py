@@ -30,9 +30,10 @@ def _long(wide: DataFrame, keys: Sequence[str], cols: Sequence[str], stats: Sequ
     return wide.select(*keys, F.inline(entries))
 
 
-QUANTILE_BUCKETS = 256
-# Up to this many distinct (group, value) cells, each group is ranked in one window pass.
-QUANTILE_DIRECT_CELLS = 2_000_000
+# Distinct values that one task sorts, and the most ranges that a group's values are cut into.
+BUCKET_VALUES, MAX_BUCKETS = 500_000, 256
+# Groups whose range edges (up to 2 kB each) are sent to every task.
+BROADCAST_GROUPS = 50_000
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -42,7 +43,7 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact quantiles (linear interpolation at position p*(n-1)) per group, one column ``q<i>`` per prob.
 
     NULL values are ignored; a group without values gets no row. See
@@ -55,68 +56,54 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     return out if by else out.drop("_all")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], n_groups: int) -> DataFrame:
+    """Attach per-group values without moving ``rows``, so that a large group stays spread out.
+
+    With more than ``BROADCAST_GROUPS`` groups the planner chooses the join.
+    """
+    return rows.join(F.broadcast(groups) if n_groups <= BROADCAST_GROUPS else groups, list(keys))
+
+
+def _n_groups(counts: DataFrame, keys: Sequence[str]) -> int:
+    return counts.select(*keys).distinct().count()
+
+
 def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                          buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Exact quantiles from a ``value_counts`` table.
 
-    Distinct values are cut into ``buckets`` ranges per group at approximate
-    quantiles, and the bucket totals (a small table) locate every wanted
-    order statistic. Only the buckets holding one are sorted, each on its own.
-    When there are few distinct (group, value) cells in all (a bounded number,
-    checked), every group is one bucket and the approximate cut is skipped.
+    Each group's distinct values are cut into ranges at approximate quantiles;
+    the number of ranges grows with the table. Range totals tell which ranges
+    hold a wanted order statistic, and only those are sorted, each on its own.
     """
     keys = list(keys)
-    if counts.count() <= QUANTILE_DIRECT_CELLS:
-        return _direct_quantiles(counts, keys, probs)
-    fractions = [i / buckets for i in range(1, buckets)]
+    buckets = buckets or min(MAX_BUCKETS, 2 + counts.count() // BUCKET_VALUES)
+    groups = _n_groups(counts, keys)
     edges = counts.groupBy(*keys).agg(
-        F.percentile_approx("_x", fractions, 10 * buckets).alias("_edges"), F.sum("_c").alias("_n"))
-    staged = counts.join(edges, keys)
-    staged = staged.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
-    totals = staged.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    w = Window.partitionBy(*keys).orderBy("_b")
-    totals = totals.withColumn("_start", F.sum("_bc").over(w) - F.col("_bc"))
-    # Wanted 0-based ranks: floor(h) and floor(h) + 1 for every prob.
-    n_col = F.col("_n")
-    wanted = edges.select(*keys, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), (F.lit(float(p)) * (n_col - 1)).alias("_h")) for i, p in enumerate(probs)])).alias("_w"))
-    wanted = wanted.select(*keys, "_n", "_w._i", "_w._h").withColumn("_k", F.floor("_h").cast("long"))
-    ranks = wanted.select(*keys, F.explode(F.array(F.col("_k"), F.least(F.col("_k") + 1, n_col - 1))).alias("_r")).distinct()
-    located = ranks.join(totals, keys, "inner").filter(
-        (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
-    hot = staged.join(located.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
-    wb = Window.partitionBy(*keys, "_b").orderBy("_x")
-    hot = hot.withColumn("_upto", F.sum("_c").over(wb))
-    hot = hot.join(totals.select(*keys, "_b", "_start"), [*keys, "_b"]).withColumns({
-        "_lo": F.col("_start") + F.col("_upto") - F.col("_c"), "_hi": F.col("_start") + F.col("_upto")})
-    picked = located.select(*keys, "_b", "_r").join(hot, [*keys, "_b"]).filter(
-        (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi"))).select(*keys, "_r", "_x")
-    lo_v = picked.withColumnsRenamed({"_r": "_k", "_x": "_xk"})
-    hi_v = picked.withColumnsRenamed({"_r": "_k1", "_x": "_xk1"})
-    res = wanted.join(lo_v, [*keys, "_k"]).withColumn("_k1", F.least(F.col("_k") + 1, n_col - 1)).join(
-        hi_v, [*keys, "_k1"])
-    res = res.withColumn("_q", F.col("_xk") + (F.col("_h") - F.col("_k")) * (F.col("_xk1") - F.col("_xk")))
-    out = res.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}")
-                                   for i in range(len(probs))])
-    return out
-
+        F.percentile_approx("_x", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("_edges"))
+    staged = join_groups(counts, edges, keys, groups).withColumn(
+        "_b", F.size(F.filter("_edges", lambda e: e < F.col("_x")))).drop("_edges")
 
-def _direct_quantiles(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Rank every group's distinct values in one window pass (bounded: few cells in all)."""
-    w = Window.partitionBy(*keys).orderBy("_x")
-    ranked = counts.withColumns({
-        "_hi": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_n": F.sum("_c").over(Window.partitionBy(*keys)),
-    }).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    def ranks(p: float) -> tuple[Column, Column, Column]:
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        return h, F.floor(h), F.least(F.floor(h) + 1, F.col("_n") - 1)
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_lo") <= rank) & (rank < F.col("_hi"))
+
+    of_group = Window.partitionBy(*keys)
+    totals = staged.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc")).withColumns({
+        "_hi": F.sum("_bc").over(of_group.orderBy("_b")), "_n": F.sum("_bc").over(of_group)})
+    totals = totals.withColumn("_lo", F.col("_hi") - F.col("_bc"))
+    wanted = totals.filter(F.exists(F.array(*[holds(r) for p in probs for r in ranks(p)[1:]]), lambda x: x))
+    hot = join_groups(staged, wanted.select(*keys, "_b", F.col("_lo").alias("_start"), "_n"), [*keys, "_b"], groups * buckets)
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "_b").orderBy("_x"))
+    ranked = hot.withColumn("_hi", F.col("_start") + upto).withColumn("_lo", F.col("_hi") - F.col("_c"))
     aggs, outs = [F.first("_n").alias("_n")], []
     for i, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("_n") - 1)
-        k = F.floor(h)
-        k1 = F.least(k + 1, F.col("_n") - 1)
-        aggs += [F.max(F.when((F.col("_lo") <= k) & (k < F.col("_hi")), F.col("_x"))).alias(f"_a{i}"),
-                 F.max(F.when((F.col("_lo") <= k1) & (k1 < F.col("_hi")), F.col("_x"))).alias(f"_b{i}")]
-        hh = F.lit(float(p)) * (F.col("_n") - 1)
-        outs.append((F.col(f"_a{i}") + (hh - F.floor(hh)) * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"q{i}"))
+        h, low, high = ranks(p)
+        aggs += [F.max(F.when(holds(low), F.col("_x"))).alias(f"_a{i}"), F.max(F.when(holds(high), F.col("_x"))).alias(f"_b{i}")]
+        outs.append((F.col(f"_a{i}") + (h - low) * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"q{i}"))
     return ranked.groupBy(*keys).agg(*aggs).select(*keys, *outs)
 
 
@@ -186,7 +173,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whiske
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*keys, (F.col("q1") - whisker * iqr).alias("_lo"), (F.col("q3") + whisker * iqr).alias("_hi"))
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-    ends = counts.join(fences, keys).groupBy(*keys).agg(
+    ends = join_groups(counts, fences, keys, _n_groups(counts, keys)).groupBy(*keys).agg(
         F.min(F.when(inside, F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("_x"))).alias("upper_whisker"),
         F.sum(F.when(~inside, F.col("_c")).otherwise(0)).cast("long").alias("n_outliers"))
@@ -212,11 +199,14 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10, by: Sequence[s
     if lo is not None:
         rng = rng.withColumn("_lo", F.lit(float(lo)))
     width = (F.col("_hi") - F.col("_lo")) / bins
+    rng = F.broadcast(rng)  # one row per column
     binned = stacked.join(rng, name_col).withColumn(
         "bin", bin_index(F.col("value"), F.col("_lo"), F.col("_hi"), bins))
     counts = binned.groupBy(*by, name_col, "bin").count()
-    # Every (group, column) that has values gets all its bins, empty ones included.
-    grid = stacked.select(*by, name_col).distinct().join(rng, name_col).select(
+    # Every group gets all bins of every column, empty ones included.
+    groups = df.select(*by).distinct() if by else df.sparkSession.range(1)
+    names = F.explode(F.array(*[F.lit(c) for c in cols])).alias(name_col)
+    grid = groups.select(*by, names).join(rng, name_col).select(
         *by, name_col, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, [*by, name_col, "bin"], "left").select(
         name_col, *by, F.col("bin").cast("int"),

@@ -13,6 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Trimmed from both ends of text fields.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def strip(text: str | Column) -> Column:
+    """``text`` without leading and trailing white space."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def english_stop_words() -> list[str]:
     """Spark ML's built-in English stop-word list."""
     return StopWordsRemover.loadDefaultStopWords("english")

@@ -97,6 +97,25 @@ def daily_sensor_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("well_id", "tag_id", "sensor_name", "day", "value", "n_readings", "n_zero")
 
 
+def sensor_shutdown_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which all values of a well are 0, with each sensor's mean of the day before.
+
+    Days without any value are no shutdowns. A well has one row per day, so the look back
+    is a window over its calendar and readings are shuffled only as partial sums.
+    """
+    readings = sensor_reading_load(spark, data_dir)
+    per_sensor = readings.groupBy("well_id", "tag_id", F.to_date("record_time").alias("day")).agg(
+        F.avg("value").alias("value"), F.count("value").alias("n"), F.count_if(F.col("value") != 0).alias("running"))
+    tags = _tags(spark, data_dir).select("sensor_name", "tag_id").distinct().orderBy("tag_id", "sensor_name").collect()
+    means = {t.sensor_name: F.max(F.when(F.col("tag_id") == t.tag_id, F.col("value"))) for t in tags}
+    days = per_sensor.groupBy("well_id", "day").agg(
+        F.count_if(F.col("n") > 0).alias("n_sensors"), F.sum("running").alias("running"), *[v.alias(k) for k, v in means.items()])
+    before = Window.partitionBy("well_id").orderBy("day")
+    is_next = F.lag("day").over(before) == F.date_sub("day", 1)
+    days = days.withColumns({k: F.when(is_next, F.lag(f"`{k}`").over(before)) for k in means})
+    return days.filter((F.col("n_sensors") > 0) & (F.col("running") == 0)).select("well_id", "day", "n_sensors", *[f"`{k}`" for k in means])
+
+
 def sensor_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and range of daily means per sensor, shutdown (zero) days left out."""
     d = daily_sensor_means(spark, data_dir).filter(F.col("value").isNotNull() & (F.col("value") != 0))
@@ -181,29 +200,33 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kendall_tau_b(pairs: DataFrame) -> DataFrame:
-    """Kendall's tau-b of columns x and y, exactly, without forming pairs of rows.
-
-    Rows are first counted per distinct (x, y) cell. Every cell is then
-    paired with each other distinct y value; within one pair of y values,
-    a running count over x gives how many points of the lower y lie left
-    and right of each point of the upper y (concordant and discordant).
-    The work is cells times distinct y values, which suits a y with few
-    values (durations in hours); bin y first when it is continuous.
+    """Kendall's tau-b of integers x and y, exactly, without forming pairs of rows.
+
+    Two different integers have one highest bit in which they differ: above it they are
+    equal, and the larger one has it set. So rows are counted once for each bit of x and
+    each bit of y, grouped by what stands above both. Within a group, rows with both bits
+    set and rows with neither are concordant, and those with one of them are discordant.
+    Every pair meets in exactly one group, all counts are partial sums, and the work is
+    distinct (x, y) cells times the bits of both ranges.
     """
     cells = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c"))
-    ys = cells.select(F.col("y").alias("v")).distinct()
-    spread = cells.join(ys, F.col("y") != F.col("v")).select(
-        "x", "c", F.least("y", "v").alias("lo"), F.greatest("y", "v").alias("hi"), (F.col("y") < F.col("v")).alias("is_lo"))
-    w = Window.partitionBy("lo", "hi").orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    lo_c = F.when(F.col("is_lo"), F.col("c")).otherwise(0)
-    staged = spread.withColumns({
-        "_le": F.sum(lo_c).over(w),
-        "_at": F.sum(lo_c).over(Window.partitionBy("lo", "hi", "x")),
-        "_all": F.sum(lo_c).over(Window.partitionBy("lo", "hi")),
-    })
-    upper = staged.filter(~F.col("is_lo"))
-    s = upper.agg(F.sum(F.col("c") * (F.col("_le") - F.col("_at"))).alias("conc"),
-                  F.sum(F.col("c") * (F.col("_all") - F.col("_le"))).alias("disc"))
+    low = cells.agg(F.min("x").alias("x0"), F.min("y").alias("y0"), (F.max("x") - F.min("x")).alias("dx"),
+                    (F.max("y") - F.min("y")).alias("dy"))
+    bits = profile.with_scalars(cells, low).select((F.col("x") - F.col("x0")).cast("long").alias("x"),
+                                                   (F.col("y") - F.col("y0")).cast("long").alias("y"), "c", "dx", "dy")
+    for v in ("x", "y"):
+        # A range of d needs the bits 0 to floor(log2(d)).
+        places = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.col(f"d{v}"), F.lit(1)).cast("double"))).cast("int"))
+        bits = bits.withColumn(f"{v}_bit", F.explode(places))
+        shifted = F.call_function("shiftright", F.col(v), F.col(f"{v}_bit"))
+        bits = bits.withColumns({f"{v}_above": F.floor(shifted / 2), f"{v}_set": shifted % 2})
+
+    def rows(x: int, y: int) -> F.Column:
+        return F.sum(F.when((F.col("x_set") == x) & (F.col("y_set") == y), F.col("c")).otherwise(0)).cast("double")
+
+    met = bits.groupBy("x_bit", "x_above", "y_bit", "y_above").agg(
+        (rows(0, 0) * rows(1, 1)).alias("conc"), (rows(0, 1) * rows(1, 0)).alias("disc"))
+    s = met.agg(F.sum("conc").alias("conc"), F.sum("disc").alias("disc"))
     tx = cells.groupBy("x").agg(F.sum("c").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n1"))
     ty = cells.groupBy("y").agg(F.sum("c").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n2"))
     n = cells.agg(F.sum("c").alias("n"))
@@ -298,8 +321,11 @@ def label_topics(model, docs: DataFrame, names: list[str]) -> DataFrame:
 
 
 def maint_topics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each dated note labelled Corrective, Preventive, Healthy or Unknown by its topic mix."""
-    model, docs, names = fit_topics(spark, data_dir, model_dir)
+    """Each dated note labelled Corrective, Preventive, Healthy or Unknown by its topic mix.
+
+    The topic model is saved in ``model_dir``, by default a new folder of the shared one.
+    """
+    model, docs, names = fit_topics(spark, data_dir, model_dir or run_dir(spark, "maintenance", "topics"))
     return label_topics(model, docs, names)
 
 
@@ -402,6 +428,16 @@ daily AS (
 # Daily sensor means.
 DAILY_SENSOR_MEANS_SQL = f"WITH {_DAILY} SELECT * FROM daily"
 
+SENSORS = ["intake_pressure", "discharge_pressure", "motor_temp", "bearing_temp", "vibration_axial", "vibration_radial",
+           "flow_rate", "motor_current", "oil_level", "casing_temp", "spare_probe"]
+
+# Days on which all values of a well are 0, with the sensor means of the day before.
+SENSOR_SHUTDOWN_DAYS_SQL = f"""WITH {_DAILY}, r AS ({SENSOR_READING_LOAD_SQL}),
+s AS (SELECT well_id, CAST(record_time AS DATE) AS day, count(DISTINCT tag_id) FILTER (WHERE value IS NOT NULL) AS n_sensors
+      FROM r GROUP BY ALL HAVING count(value) > 0 AND count(*) FILTER (WHERE value <> 0) = 0)
+SELECT s.well_id, s.day, s.n_sensors, {", ".join(f"max(d.value) FILTER (WHERE d.sensor_name = '{n}') AS {n}" for n in SENSORS)}
+FROM s LEFT JOIN daily d ON d.well_id = s.well_id AND d.day = s.day - 1 GROUP BY s.well_id, s.day, s.n_sensors"""
+
 # Box-plot numbers of non-zero daily means per sensor.
 SENSOR_BOX_STATS_SQL = f"""WITH {_DAILY}
 SELECT sensor_name, count(*) AS n_days, min(value) AS min_value, quantile_cont(value, 0.25) AS q1,

@@ -33,7 +33,7 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("kafka_ts", T.TimestampNTZType()),
     T.StructField("value", T.StringType()),
 ])
-PAYLOAD_SCHEMA = "record_time string, tag_id long, value string, well_id long"
+PAYLOAD_SCHEMA = "array<struct<record_time: string, tag_id: bigint, value: string, well_id: bigint>>"
 KEYS = ["well_id", "tag_id", "record_time"]
 BUCKET_SECONDS = 30
 TRIGGER = "30 seconds"
@@ -47,8 +47,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is bad if it is not valid JSON, lacks a time, tag or well, or
     its time does not parse. A null or "NaN" value is kept as NULL.
     """
-    j = F.from_json(F.col("value"), PAYLOAD_SCHEMA)
-    parsed = messages.withColumn("_j", j)
+    # As the only element of a list, an object with more text behind it is not valid.
+    j = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), PAYLOAD_SCHEMA)
+    parsed = messages.withColumn("_j", F.when(F.size(j) == 1, j[0]))
     t = parse_datetime(F.col("_j.record_time"))
     v = F.col("_j.value").try_cast("double")
     parsed = parsed.withColumns({

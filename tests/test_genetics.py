@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tessera.functions import stats
+from tessera.operators import genotypes as gx
 from tessera.plans import genetics as gen
 from tests.helpers import assert_same_rows
 
@@ -114,3 +115,12 @@ def test_qq_points(spark, sf001):
     assert list(q["rank"]) == list(range(1, n + 1))
     assert np.allclose(q["expected"], -np.log10(np.arange(1, n + 1) / n))
     assert (q["observed"].diff().dropna() <= 1e-12).all()
+
+
+def test_population_without_females_keeps_its_x_rows(spark):
+    # Made-up calls of two samples, one population each.
+    calls = [(c, 5, "A", "T", s, g) for c in ("1", "X") for s, g in (("f", 1), ("m", 2))]
+    g = spark.createDataFrame(calls, "contig string, pos long, ref string, alt string, sample string, gt int")
+    samples = spark.createDataFrame([("f", "P", True), ("m", "Q", False)], "sample string, pop string, is_female boolean")
+    got = {(r.contig, r.pop): r.n_called for r in gx.hwe_by_group(g, samples, "pop").collect()}
+    assert got == {("1", "P"): 1, ("1", "Q"): 1, ("X", "P"): 1, ("X", "Q"): 0}

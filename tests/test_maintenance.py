@@ -7,6 +7,7 @@ from tests.helpers import assert_same_rows
 CASES = [
     (m.sensor_reading_load, m.SENSOR_READING_LOAD_SQL),
     (m.daily_sensor_means, m.DAILY_SENSOR_MEANS_SQL),
+    (m.sensor_shutdown_days, m.SENSOR_SHUTDOWN_DAYS_SQL),
     (m.sensor_box_stats, m.SENSOR_BOX_STATS_SQL),
     (m.sensor_correlations, m.SENSOR_CORRELATIONS_SQL),
     (m.maint_cost_join, m.MAINT_COST_JOIN_SQL),
@@ -83,3 +84,12 @@ def test_classifier_finds_planted_sensors(spark, scratch):
     # Readings that rise before failures: discharge pressure, bearing temperature, radial vibration, motor current.
     assert len(top & {"discharge_pressure", "bearing_temp", "vibration_radial", "motor_current"}) >= 3
     assert os.path.isdir(os.path.join(scratch, "type_classifier"))
+
+
+def test_tau_matches_all_pairs(spark):
+    # Made-up pairs with ties and negative numbers.
+    rows = [(float(i * 37 % 23 - 9), float(i * 11 % 7 - 3)) for i in range(60)] + [(5.0, 5.0)] * 4
+    met = [(a[0] - b[0]) * (a[1] - b[1]) for i, a in enumerate(rows) for b in rows[:i]]
+    free = [sum(a[k] != b[k] for i, a in enumerate(rows) for b in rows[:i]) for k in (0, 1)]
+    want = sum((m > 0) - (m < 0) for m in met) / (free[0] * free[1]) ** 0.5
+    assert abs(m.kendall_tau_b(spark.createDataFrame(rows, "x double, y double")).first().tau_b - want) < 1e-12

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from tessera.operators import profile, tables
+from tessera.operators import evaluation, panel, profile, tables
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -20,12 +20,11 @@ def test_exact_quantiles_match_numpy(spark):
         assert np.allclose(got[g], np.quantile(vals, probs), atol=1e-12)
 
 
-def test_exact_quantiles_bucketed_path(spark, monkeypatch):
-    # Force the bucketed path on a small table and compare with NumPy.
+def test_exact_quantiles_of_many_values(spark):
+    # Made-up values, cut into several ranges per group.
     rnd = random.Random(2)
     rows = [("a", rnd.gauss(0, 1)) for _ in range(2000)] + [("b", float(rnd.randint(0, 9))) for _ in range(300)]
     df = spark.createDataFrame(rows, "g string, v double")
-    monkeypatch.setattr(profile, "QUANTILE_DIRECT_CELLS", 10)
     probs = [0.25, 0.5, 0.75, 0.99]
     got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in
            profile.exact_quantiles(df, ["g"], "v", probs, buckets=8).collect()}
@@ -40,6 +39,28 @@ def test_histogram_edges(spark):
     assert h[10] == 2 and sum(h.values()) == 11 and len(h) == 10
 
 
+def test_quantile_joins_do_not_move_rows_by_group(spark):
+    # With size-based broadcasts off, only the explicit ones keep a large group from one task.
+    df = spark.range(5000).selectExpr("id % 2 AS g", "cast(id as double) AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for out in (profile.exact_quantiles(df, ["g"], "v", [0.5]), profile.box_stats(df, ["v"], ["g"]).select("n_outliers"),
+                    profile.histogram(df, ["v"], 5)):
+            plan = out._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan
+        assert "SortMergeJoin" not in profile.exact_quantiles(df, ["g"], "v", [0.5])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_histogram_has_bins_of_groups_without_values(spark):
+    # Made-up rows: group b has no value at all.
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, x double")
+    got = {(r.g, r.bin): r.n for r in profile.histogram(df, ["x"], 2, by=["g"]).collect()}
+    assert got == {("a", 1): 1, ("a", 2): 1, ("b", 1): 0, ("b", 2): 0}
+
+
 def test_hash_sample_independent_of_partitioning(spark):
     df = spark.range(2000).selectExpr("id", "id % 7 AS k")
     a = sorted(r.id for r in tables.sample_rows(df, 0.3, 5).collect())
@@ -60,3 +81,17 @@ def test_interval_semi_join(spark):
     ivs = spark.createDataFrame([("1", 1, 1500000), ("X", 1, 10)], "contig string, start long, end long")
     kept = sorted((r.contig, r.pos) for r in tables.filter_intervals(pts, ivs, "contig", "pos").collect())
     assert kept == [("1", 5), ("1", 1500000), ("X", 3)]
+
+
+def test_scores_of_equal_values_are_null(spark):
+    # Made-up rates whose mean isn't exactly 0.1 in floating point.
+    df = spark.createDataFrame([(1, 0.1, 1.0), (1, 0.1, 2.0), (1, 0.1, 3.0)], "year int, rate double, volume double")
+    assert [r.z for r in panel.weighted_rate_zscore(df, ["year"], "z", "rate", "volume").collect()] == [None] * 3
+    assert [r.z for r in panel.zscore(df, ["year"], {"z": "rate"}).collect()] == [None] * 3
+
+
+def test_full_confusion(spark):
+    # Made-up predictions; class c never occurs.
+    df = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b")], "label string, prediction string")
+    got = {(r.actual, r.predicted): (r.n, r.share) for r in evaluation.full_confusion(df, ["a", "b", "c"]).collect()}
+    assert len(got) == 9 and got["a", "b"] == (1, 0.5) and got["b", "a"] == (0, 0.0) and got["c", "c"] == (0, None)

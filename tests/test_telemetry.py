@@ -32,10 +32,12 @@ def test_parse_rules(spark):
         (0, 4, '{"record_time": "2026-12-31 06:00:0'),
         (0, 5, '{"tag_id": 103, "value": 1.0, "well_id": 7}'),
         (0, 6, '{"record_time": "2026/12/31 06:00", "tag_id": 103, "value": 1.0, "well_id": 7}'),
+        (0, 7, '{"record_time": "2026-12-31 06:00:00", "tag_id": 101, "value": 1.5, "well_id": 7} junk'),
+        (0, 8, '{"record_time": "2026-12-31 06:00:00", "tag_id": 101, "value": 1.5, "well_id": 7}}'),
     ]
     df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string")
     out = {r.kafka_offset: r for r in tm.parse_messages(df).collect()}
-    assert [out[i].bad for i in range(1, 7)] == [False, False, False, True, True, True]
+    assert [out[i].bad for i in range(1, 9)] == [False, False, False, True, True, True, True, True]
     assert out[1].p_value == 1.5 and out[2].p_value is None and out[3].p_value is None
 
 
