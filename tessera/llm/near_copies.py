@@ -224,12 +224,17 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` (``doc_id``, ``text``, ...) with one document of each group of near copies."""
-    found = stored(near_copies(docs, shingle=shingle, percent=percent), "near_copies")
-    gone = found.filter("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
-    left = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
-    repeated = stored(found.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id"), "repeated_ids")
+    """The rows of ``docs`` (``doc_id``, ``text``, ...) with one document of each group of near copies.
+
+    Rows that repeat an id, or have none, are judged by their own text.
+    """
+    # Null ids come last, so that a document with an id is the one that stays.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = stored(near_copies(docs.select(row.alias("row"), "text"), "row", shingle=shingle, percent=percent), "near_copies")
+    gone = found.filter("NOT kept").select(F.col("row").alias("_row")).distinct()
+    left = docs.join(gone, row == F.col("_row"), "left_anti")
+    repeated = stored(found.groupBy(F.col("row").alias("_row")).count().filter("count > 1").select("_row"), "repeated_rows")
     if repeated.isEmpty():
         return left
-    once = left.join(repeated, left["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
-    return once.union(left.join(repeated, left["doc_id"].eqNullSafe(F.col("_id")), "left_semi").dropDuplicates())
+    once = left.join(repeated, row == F.col("_row"), "left_anti")
+    return once.union(left.join(repeated, row == F.col("_row"), "left_semi").dropDuplicates())

@@ -68,6 +68,13 @@ def test_one_near_copy_stays(docs):
     assert ids.count(11) == 1 and ids.count(10) == 2
 
 
+def test_near_copies_without_own_id(spark):
+    # Texts made up for this test; ids are missing or repeated.
+    rows = [(1, LONG), (None, LONG + " end"), (None, "a clean text without an id"), (2, LONG + " stop"), (2, "another clean text")]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(left) == sorted([rows[0], rows[2], rows[4]], key=str)
+
+
 @pytest.mark.parametrize("window", [35, 5])
 def test_remove_repeats(docs, window):
     texts = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for _, t in ROWS]
