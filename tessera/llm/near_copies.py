@@ -34,13 +34,13 @@ def shingle_sets(texts, size: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def _probes(bins: int) -> np.ndarray:
-    """For each attempt and bin, the bin that an empty one looks at."""
-    seeds = np.arange(1, 65 * bins + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return (mix(seeds) % np.uint64(bins)).astype(np.int64).reshape(65, bins)
+def _turns(bins: int) -> np.ndarray:
+    """When each bin (row) has its turn on the path of an empty bin (column) over all others."""
+    seeds = np.arange(1, bins * bins + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return mix(seeds).reshape(bins, bins)
 
 
-def band_keys(shingles: np.ndarray, bands: int, band_rows: int, probes: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, bands: int, band_rows: int, turns: np.ndarray) -> np.ndarray:
     """Keys of the bands of one set's signature.
 
     One hash per shingle deals the set over all bins, each keeping its minimum. An empty
@@ -55,17 +55,10 @@ def band_keys(shingles: np.ndarray, bands: int, band_rows: int, probes: np.ndarr
     first = np.flatnonzero(np.r_[True, where[1:] != where[:-1]])
     signature = np.full(bins, _EMPTY)
     signature[where[first].astype(np.int64)] = order[first]
-    filled = signature != _EMPTY
-    left, dense = np.flatnonzero(~filled), signature.copy()
-    for path in probes:
-        if not len(left):
-            break
-        found = filled[path[left]]
-        dense[left[found]] = signature[path[left[found]]]
-        left = left[~found]
-    dense[left] = order[0]
+    filled, empty = np.flatnonzero(signature != _EMPTY), np.flatnonzero(signature == _EMPTY)
+    signature[empty] = signature[filled[turns[np.ix_(filled, empty)].argmin(axis=0)]]
     at = np.arange(bands) * band_rows
-    return spans(dense, at, at + band_rows) ^ mix(at.astype(np.uint64) + np.uint64(1))
+    return spans(signature, at, at + band_rows) ^ mix(at.astype(np.uint64) + np.uint64(1))
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -74,13 +67,13 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 def _signer(size: int, bands: int, band_rows: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probes = _probes(bands * band_rows)
+        turns = _turns(bands * band_rows)
         for batch in small_batches(batches):
             counts, prints, keys = [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 counts.append(len(shingles))
                 prints.append(_fingerprint(shingles) if len(shingles) else None)
-                keys.append(band_keys(shingles, bands, band_rows, probes).view(np.int64) if len(shingles) else None)
+                keys.append(band_keys(shingles, bands, band_rows, turns).view(np.int64) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(prints, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 ["id", "n", "set", "bands"])

@@ -4,11 +4,12 @@ import collections
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 from tessera.llm.copies import exact_copies
 from tessera.llm.licenses import scan_licenses
-from tessera.llm.near_copies import drop_near_copies, near_copies
+from tessera.llm.near_copies import _turns, band_keys, band_shape, drop_near_copies, near_copies
 from tessera.llm.overlap import benchmark_matches, decontaminate, words_covered
 from tessera.llm.repeats import remove_repeats
 
@@ -60,6 +61,14 @@ def test_near_copies(docs, shingle, percent):
     assert rows_of(near_copies(docs, shingle=shingle, percent=percent)) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("union,percent", [(5, 80), (7, 85)])
+def test_short_texts_share_a_band(union, percent):
+    shape = band_shape(percent)
+    turns, random = _turns(shape[0] * shape[1]), np.random.default_rng(1)
+    sets = random.integers(0, 2**63, (5000, union)).astype(np.uint64)
+    assert all((band_keys(s, *shape, turns) == band_keys(s[1:], *shape, turns)).any() for s in sets)
+
+
 def test_one_near_copy_stays(docs):
     left = drop_near_copies(docs)
     assert left.columns == docs.columns
