@@ -15,6 +15,8 @@ from tessera.llm.words import NOT_SPACE, grams, mix, small_batches, spans, words
 
 #: Bins of a signature, and the share of pairs right at the threshold that may share no band.
 BINS, MISSED = 256, 1e-5
+#: Sets with one rare shingle that a task compares with others at once.
+BLOCK = 1000
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -135,6 +137,10 @@ def _open_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent:
     them, so only shingles found in several components count. A set of n needs
     ``ceil(n * percent / 100)`` of these, and one of the rarest of them must be common to
     the pair. Sets that differ from all others in too many words need no comparison.
+
+    All sets with a rare shingle are compared, in blocks. At the first shingle that a pair
+    has in common, in order of rarity, both sets must have enough shingles left (``rest``)
+    for the overlap asked for; this rules out most pairs before their sets are read.
     """
     labelled = members.join(roots, F.col("set") == F.col("node"), "left").select("key", "set", F.coalesce("root", "set").alias("root"))
     mixed = labelled.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi")
@@ -144,17 +150,23 @@ def _open_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent:
               .filter("lo != hi").select("shingle", "sets"))
     least = F.ceil(F.col("n") * percent / 100)
     of_set = Window.partitionBy("set")
-    prefix = (rows.join(common, "shingle")
-              .withColumn("rank", F.row_number().over(of_set.orderBy("sets", "shingle")))
-              .withColumn("common", F.count("*").over(of_set))
-              .filter(F.col("rank") <= F.col("common") - least + 1).select("shingle", "set", "root", "n"))
-    prefix = stored(prefix, "rare_shingles")
-    # Two hubs per shingle, drawn anew for each: every pair of up to three sets, and never all of many.
-    drawn = F.struct(F.xxhash64("set", "shingle").alias("draw"), "set", "root", "n")
-    hubs = prefix.groupBy("shingle").agg(F.min(drawn).alias("lo"), F.max(drawn).alias("hi"))
-    pairs = prefix.join(hubs, "shingle").select("set", "root", "n", F.explode(F.array("lo", "hi")).alias("hub"))
-    return (pairs.filter("root != hub.root").filter(_near_sizes("n", "hub.n", percent))
-            .select(F.greatest("set", "hub.set").alias("a"), F.least("set", "hub.set").alias("b")).distinct())
+    rare = (rows.join(common, "shingle")
+            .withColumn("rest", F.count("*").over(of_set) - F.row_number().over(of_set.orderBy("sets", "shingle")) + 1)
+            .filter(F.col("rest") >= least).select("shingle", "set", "root", "n", "rest"))
+    rare = stored(rare, "rare_shingles")
+    spread = (rare.groupBy("shingle", "root").agg(F.count("*").alias("sets")).groupBy("shingle")
+              .agg(F.ceil(F.sum("sets") / BLOCK).alias("blocks"), F.max(F.struct("sets", "root")).alias("main"), F.count("*").alias("roots"))
+              .filter("roots > 1"))
+    dealt = rare.join(spread, "shingle")
+    every = dealt.select("shingle", F.pmod(F.xxhash64("set"), "blocks").alias("block"), "set", "root", "n", "rest")
+    # One set of each pair is outside the component that has most sets with the shingle.
+    outside = dealt.filter("root != main.root").select(
+        "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        F.col("set").alias("set_2"), F.col("root").alias("root_2"), F.col("n").alias("n_2"), F.col("rest").alias("rest_2"))
+    enough = F.least("rest", "rest_2") * (100 + percent) >= (F.col("n") + F.col("n_2")) * percent
+    same = (every["shingle"] == outside["shingle"]) & (every["block"] == outside["block"])
+    return (every.join(outside, same & (F.col("root") != F.col("root_2")) & enough)
+            .select(F.greatest("set", "set_2").alias("a"), F.least("set", "set_2").alias("b")).distinct())
 
 
 def _near_sizes(x: str, y: str, percent: int) -> Column:
@@ -173,8 +185,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     2. A bucket of m sets gives m - 1 candidates, not m * m: each set with the bucket's
        hub, the one found in the fullest buckets (usually the original of many edits).
        They are verified on the full sets, and the links give components.
-    3. In buckets that still hold several components, sets are compared once more with
-       others that have the same rare shingles, which finds links that hubs missed.
+    3. In buckets that still hold several components, sets are compared with all sets of
+       other components that have the same rare shingles, which finds every link that hubs missed.
 
     Null and empty texts have no shingles and no links. Equal sets are merged before
     anything is compared, so exact copies cost nothing. Null ids are never a group's

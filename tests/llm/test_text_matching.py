@@ -69,6 +69,21 @@ def test_short_texts_share_a_band(union, percent):
     assert all((band_keys(s, *shape, turns) == band_keys(s[1:], *shape, turns)).any() for s in sets)
 
 
+def test_links_within_a_large_group(spark):
+    """Sixty pairs right at the threshold, whose words all occur in many other texts."""
+    random, texts = np.random.default_rng(1), []
+    for _ in range(60):
+        changed = random.permutation(40)[:14]
+        texts += [{f"{'b' if i in own else 'a'}{i}" for i in range(100)} for own in (changed[:10], np.r_[changed[:6], changed[10:]])]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(texts[a] & texts[b]) >= 85 * len(texts[a] | texts[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(sorted(t))) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.component_id for r in near_copies(docs, shingle=1, percent=85).orderBy("doc_id").collect()] == group
+
+
 def test_one_near_copy_stays(docs):
     left = drop_near_copies(docs)
     assert left.columns == docs.columns
