@@ -1,21 +1,24 @@
 """Genotype tables: import of variant-call records, allele splitting, masking, QC,
 Hardy-Weinberg, sex imputation, PCA and association tests.
 
-The data model is three tables: ``variants`` (contig, pos, ref, alt),
-``samples`` (one row per sample, a small dimension) and a long
-``genotypes`` table keyed by variant and sample with ``gt`` as the
-alternate-allele count (0, 1, 2, NULL for a no-call), ``ad``, ``dp``, ``gq``.
-Per-variant statistics are ``groupBy(variant)`` aggregates; per-sample ones
-``groupBy(sample)``. The sample dimension is joined by broadcast after a size
-check, so genotypes are never shuffled to meet it.
+Quality control works on a long ``genotypes`` table keyed by variant (contig, pos, ref,
+alt) and sample, with ``gt`` as the alternate-allele count (0, 1, 2, NULL for a no-call),
+``ad``, ``dp``, ``gq``. Per-variant statistics are ``groupBy(variant)`` aggregates;
+per-sample ones ``groupBy(sample)``.
+
+Tests and comparisons of samples read the packed form that ``pack_genotypes`` makes: a row
+per variant with its called genotypes, each under the sample's ``place``. Blocks of such
+rows are matrices of variants by samples, so sums over samples or over variants are
+matrix products inside the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,138 +187,207 @@ def impute_sex(g: DataFrame, freqs: DataFrame, sequenced: DataFrame, female_belo
                       F.coalesce(F.col("sex_match"), F.lit(True)).alias("keep"))
 
 
-def standardized(g: DataFrame, freqs: DataFrame) -> DataFrame:
-    """Entries (gt - 2p) / sqrt(2p(1 - p)); a no-call is 0."""
-    j = g.join(freqs.select(*VARIANT, F.col("af").alias("p")), VARIANT)
-    z = (F.col("gt") - 2 * F.col("p")) / F.sqrt(2 * F.col("p") * (1 - F.col("p")))
-    return j.withColumn("z", F.coalesce(z, F.lit(0.0)))
+#: Samples along one side of a tile of the samples-by-samples sums, and genotypes in one matrix.
+TILE, CELLS = 1000, 2_000_000
+#: Most samples whose principal components are computed; their matrix fills 8 bytes times the square.
+PCA_SAMPLES = 5000
 
 
-def principal_components(std: DataFrame, samples: DataFrame, k: int = 10) -> tuple[DataFrame, list[float]]:
+def pack_genotypes(g: DataFrame, samples: DataFrame) -> DataFrame:
+    """One row per variant with its called genotypes, an array of ``place`` and ``gt``.
+
+    ``samples`` gives each ``sample`` its ``place``, from 0; genotypes of others are left out.
+    """
+    calls = F.array_sort(F.collect_list(F.when(F.col("gt").isNotNull(), F.struct("place", F.col("gt").cast("tinyint").alias("gt")))))
+    return g.join(samples.select("sample", "place"), "sample").groupBy(*VARIANT).agg(calls.alias("calls"))
+
+
+def _matrices(batch: pa.RecordBatch, n: int, first: int = 0) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of a batch, each with its genotypes of places ``first`` to ``first + n``; NaN is a no-call."""
+    step = max(1, CELLS // max(n, 1))
+    for start in range(0, batch.num_rows, step):
+        part = batch.slice(start, step)
+        calls = part.column("calls")
+        place, gt = (calls.flatten().field(i).to_numpy() for i in (0, 1))
+        row = np.repeat(np.arange(part.num_rows), np.diff(calls.offsets.to_numpy()))
+        inside = (place >= first) & (place < first + n)
+        dense = np.full((part.num_rows, n), np.nan)
+        dense[row[inside], place[inside] - first] = gt[inside]
+        yield part, dense
+
+
+def _pair_sums(packed: DataFrame, n: int, names: Sequence[str], products: Callable) -> DataFrame:
+    """Sums over all variants for each pair of places ``i <= j``.
+
+    ``products`` turns the genotypes of two groups of samples into one matrix per name. Pairs
+    are cut into tiles of ``TILE`` by ``TILE``, and the variants of a tile into parts, so a
+    task holds the sums of one tile, however many samples or variants there are.
+    """
+    spark = packed.sparkSession
+    tiles = -(-n // TILE)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // (tiles * (tiles + 1) // 2))
+    # A variant without calls gives pairs that share none their zeros.
+    empty = packed.sparkSession.createDataFrame([([], 0.5)], packed.select("calls", "af").schema)
+    rows = packed.select("calls", "af").union(empty).withColumn("part", F.pmod(F.xxhash64("calls"), F.lit(parts)).cast("int"))
+    rows = rows.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).withColumn("b", F.explode(F.sequence("a", F.lit(tiles - 1))))
+    if tiles > 1:
+        rows = rows.withColumn("calls", F.filter("calls", lambda c: F.floor(c.place / TILE).isin(F.col("a"), F.col("b"))))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, sums = None, None
+
+        def result() -> pa.RecordBatch:
+            i, j = np.indices(sums[0].shape).reshape(2, -1) + TILE * np.array(tile)[:, None]
+            upper = i <= j
+            return pa.RecordBatch.from_arrays([pa.array(x[upper]) for x in (i, j, *(s.ravel() for s in sums))], ["i", "j", *names])
+
+        for batch in batches:
+            keys = np.column_stack([batch.column(c).to_numpy() for c in "ab"])
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                here = tuple(keys[start].tolist())
+                if sums is not None and here != tile:
+                    yield result()
+                    sums = None
+                tile = here
+                sizes = [min(TILE, n - t * TILE) for t in tile]
+                same = batch.slice(start, stop - start)
+                for (part, left), (_, right) in zip(*(_matrices(same, TILE, t * TILE) for t in tile)):
+                    new = products(left[:, : sizes[0]], right[:, : sizes[1]], part.column("af").to_numpy(False)[:, None])
+                    sums = new if sums is None else [s + x for s, x in zip(sums, new)]
+        if sums is not None:
+            yield result()
+
+    summed = rows.repartition("a", "b", "part").sortWithinPartitions("a", "b").mapInArrow(add_up, "i long, j long, " + ", ".join(f"{c} double" for c in names))
+    return summed.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in names])
+
+
+def _comparisons(left: np.ndarray, right: np.ndarray, af: np.ndarray) -> list[np.ndarray]:
+    called = [~np.isnan(x) for x in (left, right)]
+    a, b = (np.nan_to_num(x) for x in (left, right))
+    seen = [x.astype(float) for x in called]
+    return [seen[0].T @ seen[1], (a * a).T @ seen[1] + seen[0].T @ (b * b) - 2 * a.T @ b, (a == 1).T @ seen[1], seen[0].T @ (b == 1)]
+
+
+def kinship(packed: DataFrame, samples: DataFrame, n: int) -> DataFrame:
+    """Shared variants and kinship of every pair of samples, names in code point order.
+
+    Over the variants called in both, with D the sum of squared differences of ``gt`` and H
+    the smaller number of heterozygous calls, kinship is 1/2 - D / (4 H): 0.5 for copies of a
+    sample, a quarter for parent and child, and NULL if H is 0.
+    """
+    sums = _pair_sums(packed, n, ["shared", "apart", "het_i", "het_j"], _comparisons).filter("i < j")
+    name = lambda place, column: samples.select(F.col("place").alias(place), F.col("sample").alias(column))
+    pairs = sums.join(name("i", "x"), "i").join(name("j", "y"), "j")
+    het = F.least("het_i", "het_j")
+    return pairs.select(F.least("x", "y").alias("sample_a"), F.greatest("x", "y").alias("sample_b"), F.col("shared").cast("long").alias("n_shared"),
+                        F.when(het > 0, 0.5 - F.col("apart") / (4 * het)).alias("kinship"))
+
+
+def _standardized_products(left: np.ndarray, right: np.ndarray, af: np.ndarray) -> list[np.ndarray]:
+    """Products of the entries (gt - 2 af) / sqrt(2 af (1 - af)); a no-call is 0."""
+    a, b = (np.nan_to_num((x - 2 * af) / np.sqrt(2 * af * (1 - af))) for x in (left, right))
+    return [a.T @ b]
+
+
+def principal_components(packed: DataFrame, samples: DataFrame, k: int = 10) -> tuple[DataFrame, list[float]]:
     """Sample scores on the top ``k`` components of the standardised genotype matrix M.
 
-    Each variant becomes one row vector over samples; the samples-by-samples
-    Gram matrix M M' is a distributed sum of outer products over variants,
-    so its size depends only on the number of samples. Its eigenvectors u_k
-    give the scores sqrt(lambda_k) u_k = M v_k. Signs make the first sample
-    (smallest ``col_index``) non-negative.
+    The samples-by-samples matrix M M' is a sum over all variants, of which the driver gets
+    the total. Its eigenvectors u_k give the scores sqrt(lambda_k) u_k = M v_k. Signs make the
+    first sample (``place`` 0) non-negative. More than ``PCA_SAMPLES`` samples are an error.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    order = samples.orderBy("col_index").select("sample").collect()
-    names = [r[0] for r in order]
-    pos = {s: i for i, s in enumerate(names)}
-    spark = std.sparkSession
-    index = spark.createDataFrame([(s, i) for s, i in pos.items()], "sample string, _i int")
-    m = len(names)
-    rows = std.join(F.broadcast(index), "sample").groupBy(*VARIANT).agg(
-        F.map_from_entries(F.collect_list(F.struct("_i", "z"))).alias("_v"))
-
-    def to_vec(row):
-        entries = sorted(row["_v"].items())
-        return Vectors.sparse(m, [e[0] for e in entries], [float(e[1]) for e in entries])
-
-    gram = RowMatrix(rows.select("_v").rdd.map(to_vec)).computeGramianMatrix().toArray()
+    names = [r.sample for r in samples.select("place", "sample").orderBy("place").limit(PCA_SAMPLES + 1).collect()]
+    n = len(names)
+    if n > PCA_SAMPLES:
+        raise ValueError(f"principal components are computed for at most {PCA_SAMPLES} samples")
+    gram = np.zeros((n, n))
+    if n:
+        sums = _pair_sums(packed, n, ["product"], _standardized_products).toArrow()
+        i, j, product = (sums.column(c).to_numpy() for c in ("i", "j", "product"))
+        gram[i, j] = gram[j, i] = product
     vals, vecs = np.linalg.eigh(gram)
     top = np.argsort(vals)[::-1][:k]
     lam = np.clip(vals[top], 0.0, None)
-    scores = vecs[:, top] * np.sqrt(lam)
-    for c in range(scores.shape[1]):
-        if scores[0, c] < 0:
-            scores[:, c] = -scores[:, c]
-    cols = [f"pc{i + 1}" for i in range(k)]
-    pdf = pd.DataFrame(scores, columns=cols[:scores.shape[1]])
-    for c in cols[scores.shape[1]:]:
-        pdf[c] = 0.0
-    pdf.insert(0, "sample", names)
-    return spark.createDataFrame(pdf), [float(v) for v in lam]
-
-
-def linear_association(g: DataFrame, design: DataFrame, y: str, covariates: Sequence[str]) -> DataFrame:
-    """Per-variant OLS of y on genotype and covariates (intercept included in ``covariates``' span).
-
-    Covariates are projected out once (Frisch-Waugh): with Q an orthonormal
-    basis of the covariates and r the residual of y, each variant needs only
-    the sums g'g, Q'g and g'r, which one ``groupBy`` computes. No-calls take
-    the variant's mean called genotype.
+    scores = np.zeros((n, k))
+    scores[:, : len(top)] = vecs[:, top] * np.sqrt(lam)
+    scores *= np.where(scores[:1] < 0, -1, 1)
+    columns = [f"pc{i + 1}" for i in range(k)]
+    rows = [(name, *row) for name, row in zip(names, scores.tolist())]
+    return packed.sparkSession.createDataFrame(rows, "sample string, " + ", ".join(f"{c} double" for c in columns)), [float(v) for v in lam]
+
+
+_KEYS = "contig string, pos long, ref string, alt string"
+
+
+def _per_variant(packed: DataFrame, n: int, columns: str, test: Callable[[np.ndarray], Sequence]) -> DataFrame:
+    """Columns that ``test`` computes from a matrix of variants by samples."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, dense in _matrices(batch, n):
+                results = [pa.array(c, from_pandas=True) for c in test(dense)]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in VARIANT), *results], [*VARIANT, *(c.split()[0] for c in columns.split(", "))])
+
+    return packed.select(*VARIANT, "calls").mapInArrow(run, f"{_KEYS}, {columns}")
+
+
+def _filled(dense: np.ndarray) -> np.ndarray:
+    """No-calls take the variant's mean called genotype; a variant without calls is all 0."""
+    called = ~np.isnan(dense)
+    mean = np.nansum(dense, axis=1) / np.maximum(called.sum(axis=1), 1)
+    return np.where(called, dense, mean[:, None])
+
+
+def linear_association(packed: DataFrame, design: pd.DataFrame, n: int, y: str, covariates: Sequence[str]) -> DataFrame:
+    """Per-variant least squares of y on genotype, an intercept and ``covariates``.
+
+    ``design`` has a row for each sample that takes part, with its ``place`` among ``n``.
+    Covariates are projected out once (Frisch-Waugh): with Q an orthonormal basis of the
+    covariates and r the residual of y, each variant needs only g'g, Q'g and g'r.
     """
-    pdf = design.toPandas()
-    C = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in covariates])
-    Q, _ = np.linalg.qr(C)
-    yy = pdf[y].to_numpy(float)
-    r = yy - Q @ (Q.T @ yy)
-    k = C.shape[1]
-    per = pd.DataFrame({"sample": pdf["sample"], "_r": r})
-    for j in range(k):
-        per[f"_q{j}"] = Q[:, j]
-    spark = g.sparkSession
-    side = F.broadcast(spark.createDataFrame(per))
-    j = g.join(side, "sample")
-    mean_gt = j.groupBy(*VARIANT).agg(F.avg("gt").alias("_m"))
-    j = j.join(mean_gt, VARIANT).withColumn("_g", F.coalesce(F.col("gt").cast("double"), F.col("_m")))
-    sums = j.groupBy(*VARIANT).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("_g") * F.col("_g")).alias("_gg"),
-        F.sum(F.col("_g") * F.col("_r")).alias("_gr"),
-        *[F.sum(F.col("_g") * F.col(f"_q{i}")).alias(f"_qg{i}") for i in range(k)])
-    rr = float(r @ r)
-    d = F.col("_gg") - sum((F.col(f"_qg{i}") * F.col(f"_qg{i}") for i in range(k)), F.lit(0.0))
-    ok = d > 1e-9 * F.greatest(F.col("_gg"), F.lit(1.0))
-    dof = F.col("n") - (k + 1)
-    beta = F.when(ok, F.col("_gr") / d)
-    se = F.when(ok & (dof > 0), F.sqrt((F.lit(rr) - beta * beta * d) / (dof * d)))
-    out = sums.select(*VARIANT, "n", beta.alias("beta"), se.alias("se"), dof.alias("_dof"))
-    out = out.withColumn("t_stat", F.col("beta") / F.col("se"))
-    out = out.withColumn("p_value", stats.student_t_two_sided_p(F.col("t_stat"), F.col("_dof")))
-    return out.select(*VARIANT, F.col("n").cast("long"), "beta", "se", "t_stat", "p_value")
-
-
-def logistic_association(g: DataFrame, design: DataFrame, y: str, covariates: Sequence[str]) -> DataFrame:
-    """Per-variant logistic Wald test, fitted by Newton steps in one pandas group per variant.
-
-    A group holds one variant's genotypes over the design samples, so its
-    size is bounded by the number of samples.
+    place, yy = design["place"].to_numpy(), design[y].to_numpy(float)
+    basis, _ = np.linalg.qr(np.column_stack([np.ones(len(design)), *(design[c].to_numpy(float) for c in covariates)]))
+    residual = yy - basis @ (basis.T @ yy)
+    rows, total, free = len(design), float(residual @ residual), len(design) - basis.shape[1] - 1
+
+    def test(dense: np.ndarray) -> list[np.ndarray]:
+        g = _filled(dense[:, place])
+        own = (g * g).sum(axis=1)
+        rest = own - ((g @ basis) ** 2).sum(axis=1)
+        rest[rest <= 1e-9 * np.maximum(own, 1)] = np.nan
+        beta = g @ residual / rest
+        error = np.sqrt(np.maximum(total - beta * beta * rest, 0) / (free * rest)) if free > 0 else np.full(len(g), np.nan)
+        return [np.full(len(g), rows), beta, error]
+
+    out = _per_variant(packed, n, "n long, beta double, se double", test).withColumn("t_stat", F.try_divide("beta", "se"))
+    return out.withColumn("p_value", stats.student_t_two_sided_p(F.col("t_stat"), F.lit(free)))
+
+
+def logistic_association(packed: DataFrame, design: pd.DataFrame, n: int, y: str, covariates: Sequence[str]) -> DataFrame:
+    """Per-variant logistic Wald test of y on genotype, an intercept and ``covariates``."""
+    place, yy = design["place"].to_numpy(), design[y].to_numpy(float)
+    others = np.column_stack([np.ones(len(design)), *(design[c].to_numpy(float) for c in covariates)])
+
+    def test(dense: np.ndarray) -> list:
+        fits = [stats.logistic_wald(yy, np.column_stack([others, g]), others.shape[1]) if np.ptp(g) > 0 else (None, None, False)
+                for g in _filled(dense[:, place])] if len(place) else [(None, None, False)] * len(dense)
+        return [[len(place)] * len(fits), *([None if f[i] is None else f[i] for f in fits] for i in (0, 1)), [f[2] for f in fits]]
+
+    out = _per_variant(packed, n, "n long, beta double, se double, converged boolean", test).withColumn("z_stat", F.try_divide("beta", "se"))
+    return out.select(*VARIANT, "n", "beta", "se", "z_stat", stats.normal_two_sided_p(F.col("z_stat")).alias("p_value"), "converged")
+
+
+def fisher_association(packed: DataFrame, cases: Sequence[int], controls: Sequence[int], n: int) -> DataFrame:
+    """Allele counts of cases and controls (places) per variant, and Fisher's exact test.
+
+    The p-value is computed once per distinct table.
     """
-    spark = g.sparkSession
-    side = F.broadcast(design.select("sample", F.col(y).cast("double").alias("_y"),
-                                     *[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(covariates)]))
-    j = g.join(side, "sample")
-    mean_gt = j.groupBy(*VARIANT).agg(F.avg("gt").alias("_m"))
-    j = j.join(mean_gt, VARIANT).withColumn("_g", F.coalesce(F.col("gt").cast("double"), F.col("_m")))
-    cols = [*VARIANT, "_y", "_g", *[f"_c{i}" for i in range(len(covariates))]]
-    ncov = len(covariates)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = np.column_stack([np.ones(len(pdf)), pdf["_g"].to_numpy(float)]
-                            + [pdf[f"_c{i}"].to_numpy(float) for i in range(ncov)])
-        yv = pdf["_y"].to_numpy(float)
-        beta, se, conv = (None, None, False)
-        if np.ptp(X[:, 1]) > 0:
-            beta, se, conv = stats.logistic_wald(yv, X, 1)
-        z = beta / se if conv and se else None
-        return pd.DataFrame([{**{c: pdf[c].iloc[0] for c in VARIANT}, "n": len(pdf), "beta": beta, "se": se,
-                              "z_stat": z, "converged": bool(conv)}])
-
-    schema = "contig string, pos long, ref string, alt string, n long, beta double, se double, z_stat double, converged boolean"
-    out = j.select(*cols).groupBy(*VARIANT).applyInPandas(fit, schema)
-    del spark
-    return out.withColumn("p_value", stats.normal_two_sided_p(F.col("z_stat"))).select(
-        *VARIANT, "n", "beta", "se", "z_stat", "p_value", "converged")
-
-
-def allele_table(g: DataFrame, is_case: str) -> DataFrame:
-    """Alternate and reference allele counts of cases and controls per variant."""
-    called = g.filter(F.col("gt").isNotNull())
-    case = F.col(is_case)
-    return called.groupBy(*VARIANT).agg(
-        F.coalesce(F.sum(F.when(case, F.col("gt"))), F.lit(0)).cast("long").alias("case_alt"),
-        F.coalesce(F.sum(F.when(case, 2 - F.col("gt"))), F.lit(0)).cast("long").alias("case_ref"),
-        F.coalesce(F.sum(F.when(~case, F.col("gt"))), F.lit(0)).cast("long").alias("ctrl_alt"),
-        F.coalesce(F.sum(F.when(~case, 2 - F.col("gt"))), F.lit(0)).cast("long").alias("ctrl_ref"))
-
-
-def with_fisher_p(tables: DataFrame) -> DataFrame:
-    """Attach the two-sided Fisher p-value, computed once per distinct table."""
+    def test(dense: np.ndarray) -> list[np.ndarray]:
+        groups = [dense[:, np.array(x, int)] for x in (cases, controls)]
+        return [np.nansum(x, axis=1).astype(int) for g in groups for x in (g, 2 - g)]
+
     keys = ["case_alt", "case_ref", "ctrl_alt", "ctrl_ref"]
+    tables = _per_variant(packed, n, ", ".join(f"{k} long" for k in keys), test)
     distinct = tables.select(*keys).distinct().withColumn("p_value", stats.fisher_p_udf(*keys))
-    return tables.join(distinct, keys, "left")
+    return tables.join(distinct, keys, "left").select(*VARIANT, *keys, "p_value")

@@ -1,12 +1,15 @@
 """Genotype quality control and association: import, split, mask, QC, HWE, sex check,
 PCA, linear, logistic and Fisher association, Q-Q points and interval filters.
 
-Every job starts from the raw variant-call records and the sample table and
-is one lazy plan; the QC recap writes the cleaned data set for re-reading.
+Quality control starts from the raw variant-call records and the sample table. Its result
+is stored once (``store_study``): kept samples, kept variants and packed genotypes, which
+all tests and comparisons of samples read.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ from tessera.operators import genotypes as gx
 from tessera.operators.profile import with_scalars
 from tessera.operators.tables import filter_intervals
 from tessera.plans.reports import report
-from tessera.session import bounded_broadcast, cut_lineage
-from tessera.sources.files import read_table, save_table
+from tessera.session import bounded_broadcast, cut_lineage, run_dir
+from tessera.sources.files import export_flat, read_table, save_table
 
 VARIANT = gx.VARIANT
 SAMPLES_MAX_ROWS = 1_000_000
@@ -25,6 +28,7 @@ SAMPLE_GQ_MIN = 20
 HWE_P_MIN = 1e-6
 COMMON_AF = (0.05, 0.95)
 PCS = 10
+COVARIATES = ["pc1", "pc2", "pc3", "female"]
 # Genomic intervals kept by the interval filter (contig, start, end; both ends included).
 INTERVALS = [("1", 1, 1500000), ("2", 1000000, 150000000), ("X", 1, 1000000000)]
 
@@ -41,24 +45,32 @@ def _n_sequenced(spark: SparkSession, data_dir: str) -> int:
     return _sequenced(spark, data_dir).count()
 
 
-def vcf_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long genotype table, one row per distinct record and sequenced sample."""
     return gx.import_calls(read_table(spark, data_dir, "vcf_records"), _samples(spark, data_dir))
 
 
+def vcf_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long genotype table, read back from a stored data set."""
+    return write_dataset(spark, data_dir, run_dir(spark, "genotypes"))["genotypes"]
+
+
 def write_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Store variants, samples and genotypes (partitioned by contig) and re-read them."""
-    calls = vcf_import(spark, data_dir)
+    calls = _calls(spark, data_dir)
     recs = read_table(spark, data_dir, "vcf_records").dropDuplicates(VARIANT).drop("calls")
     save_table(recs, f"{out_dir}/variants")
     save_table(read_table(spark, data_dir, "samples"), f"{out_dir}/samples")
     save_table(calls, f"{out_dir}/genotypes", partition_by=["contig"])
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ["variants", "samples", "genotypes"]}
+    report("vcf_import", folder=out_dir)
+    # With its schema declared, a contig named 1 stays text.
+    stored = {name: spark.read.parquet(f"{out_dir}/{name}") for name in ["variants", "samples"]}
+    return stored | {"genotypes": spark.read.schema(calls.schema).parquet(f"{out_dir}/genotypes").select(calls.columns)}
 
 
 def split_multiallelic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One variant per alternate allele."""
-    return gx.split_alleles(vcf_import(spark, data_dir))
+    return gx.split_alleles(_calls(spark, data_dir))
 
 
 def genotype_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,29 +94,26 @@ def variant_call_rate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.filter(F.col("call_rate") > CALL_RATE_MIN)
 
 
-def _kept_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _kept_genotypes(spark: SparkSession, data_dir: str, masked: DataFrame | None = None) -> DataFrame:
     """Masked genotypes of call-rate-kept variants, materialised once in the shared folder.
 
     Every QC step reads this table several times; checkpointing it keeps the
     import, split and mask from being recomputed for each read.
     """
-    masked = cut_lineage(allele_balance_filter(spark, data_dir))
+    masked = masked or cut_lineage(allele_balance_filter(spark, data_dir))
     rates = gx.variant_call_rates(masked, _n_sequenced(spark, data_dir)).filter(F.col("call_rate") > CALL_RATE_MIN)
     return cut_lineage(gx.keep_variants(masked, rates))
 
 
 def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sample call rate, genotype classes, mean quality and depth over kept variants."""
-    kept = variant_call_rate_filter(spark, data_dir)
-    n_var = kept.count()
-    return gx.sample_qc(gx.keep_variants(allele_balance_filter(spark, data_dir), kept), _sequenced(spark, data_dir),
-                        n_var)
-
+    """Per-sample call rate, genotype classes, mean quality and depth over kept variants.
 
-def export_sample_qc(spark: SparkSession, data_dir: str, path: str) -> str:
-    """Write the sample QC table as tab-separated text with a header."""
-    sample_qc(spark, data_dir).coalesce(1).write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
-    return path
+    The table is also exported as tab-separated text with a header.
+    """
+    kept = _kept_genotypes(spark, data_dir)
+    out = cut_lineage(gx.sample_qc(kept, _sequenced(spark, data_dir), kept.select(*VARIANT).distinct().count()))
+    report("sample_qc", export=export_flat(out, run_dir(spark, "sample_qc")))
+    return out
 
 
 def variant_qc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,133 +134,175 @@ def sex_imputation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return gx.impute_sex(g, freqs, _sequenced(spark, data_dir))
 
 
-def qc_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Kept samples, kept variants (with n_called, ac, af over kept samples) and masked genotypes."""
-    kept_g = _kept_genotypes(spark, data_dir)
+class Study(NamedTuple):
+    """A stored set of cleaned genotypes.
+
+    ``samples`` are the kept ones in order of their ``place``; ``variants`` the kept ones with
+    ``n_called``, ``ac`` and ``af`` over kept samples; ``genotypes`` has the variants with
+    their calls packed (``tessera.operators.genotypes.pack_genotypes``).
+    """
+
+    folder: str
+    samples: DataFrame
+    variants: DataFrame
+    genotypes: DataFrame
+
+
+def store_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> Study:
+    """Clean the raw records once and store what is kept; reports what each step removed.
+
+    Without ``folder``, a new one in the shared folder is taken.
+    """
+    folder = folder or run_dir(spark, "study")
+    masked = cut_lineage(allele_balance_filter(spark, data_dir))
+    kept_g = _kept_genotypes(spark, data_dir, masked)
     sequenced = _sequenced(spark, data_dir)
-    n_var = kept_g.select(*VARIANT).distinct().count()
+    n_seq, n_split, n_var = sequenced.count(), masked.select(*VARIANT).distinct().count(), kept_g.select(*VARIANT).distinct().count()
     sq = gx.sample_qc(kept_g, sequenced, n_var)
     lo, hi = COMMON_AF
-    freqs = gx.variant_qc(kept_g, _n_sequenced(spark, data_dir)).filter(
-        (F.col("contig") == "X") & (F.col("af") > lo) & (F.col("af") < hi))
-    sex = gx.impute_sex(kept_g.filter(F.col("contig") == "X"), freqs, sequenced)
-    kept_samples = sq.filter((F.col("call_rate") >= SAMPLE_CALL_RATE_MIN) & (F.col("mean_gq") >= SAMPLE_GQ_MIN)).join(
+    on_x = kept_g.filter(F.col("contig") == "X")
+    freqs = gx.variant_qc(on_x, n_seq).filter((F.col("af") > lo) & (F.col("af") < hi))
+    sex = gx.impute_sex(on_x, freqs, sequenced)
+    good = sq.filter((F.col("call_rate") >= SAMPLE_CALL_RATE_MIN) & (F.col("mean_gq") >= SAMPLE_GQ_MIN)).join(
         sex.filter("keep").select("sample"), "sample").select("sample")
-    kept_samples = F.broadcast(_sequenced(spark, data_dir).join(kept_samples, "sample", "left_semi"))
-    g = gx.keep_samples(kept_g, kept_samples)
-    hwe = gx.hwe_by_group(g, kept_samples, "super_population")
-    failing = hwe.filter((F.col("n_called") > 0) & (F.col("hwe_p") <= HWE_P_MIN)).select(*VARIANT)
-    g = cut_lineage(g.join(failing, VARIANT, "left_anti"))
-    per = g.groupBy(*VARIANT).agg(F.count("gt").alias("n_called"), F.coalesce(F.sum("gt"), F.lit(0)).cast("long").alias("ac"))
-    per = per.withColumn("af", F.when(F.col("n_called") > 0, F.col("ac") / (2 * F.col("n_called"))))
-    return kept_samples, per, g
+    # One row per sample: a dimension, so numbering it in one task is fine.
+    order = (F.row_number().over(Window.orderBy("col_index", "sample")) - 1).alias("place")
+    save_table(sequenced.join(good, "sample", "left_semi").select("*", order), f"{folder}/samples")
+    samples = spark.read.parquet(f"{folder}/samples")
+    near = bounded_broadcast(samples, SAMPLES_MAX_ROWS)
+
+    g = kept_g.join(near.select("sample"), "sample", "left_semi")
+    hwe = gx.hwe_by_group(g, near, "super_population")
+    failing = hwe.filter((F.col("n_called") > 0) & (F.col("hwe_p") <= HWE_P_MIN)).select(*VARIANT).distinct()
+    packed = gx.pack_genotypes(g.join(failing, VARIANT, "left_anti"), near)
+    ac = F.aggregate("calls", F.lit(0).cast("long"), lambda total, c: total + c.gt)
+    packed = packed.select(*VARIANT, F.size("calls").cast("long").alias("n_called"), ac.alias("ac"), "calls")
+    packed = packed.withColumn("af", F.when(F.col("n_called") > 0, F.col("ac") / (2 * F.col("n_called"))))
+    save_table(packed, f"{folder}/genotypes")
+    genotypes = spark.read.parquet(f"{folder}/genotypes")
+    save_table(genotypes.drop("calls"), f"{folder}/variants")
+    study = Study(folder, samples, spark.read.parquet(f"{folder}/variants"), genotypes)
+    report("genotype_qc_recap", folder=folder, samples_sequenced=n_seq, samples_kept=samples.count(), variants_split=n_split,
+           variants_removed_call_rate=n_split - n_var, variants_removed_hwe=n_var - study.variants.count())
+    return study
 
 
 def genotype_qc_recap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Variants surviving the full QC, with calls and frequency over kept samples."""
-    return qc_sets(spark, data_dir)[1].select(*VARIANT, "n_called", "ac", "af")
-
-
-def write_qc_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """The QC job: write cleaned genotypes, variants and samples; report what each step removed."""
-    samples, variants, g = qc_sets(spark, data_dir)
-    save_table(g, f"{out_dir}/genotypes", partition_by=["contig"])
-    save_table(variants, f"{out_dir}/variants")
-    save_table(samples, f"{out_dir}/samples")
-    n_all = split_multiallelic(spark, data_dir).select(*VARIANT).distinct().count()
-    n_rate = variant_call_rate_filter(spark, data_dir).count()
-    counts = {
-        "samples_sequenced": _n_sequenced(spark, data_dir),
-        "samples_kept": spark.read.parquet(f"{out_dir}/samples").count(),
-        "variants_split": n_all,
-        "variants_removed_call_rate": n_all - n_rate,
-        "variants_removed_hwe": n_rate - spark.read.parquet(f"{out_dir}/variants").count(),
-    }
-    report("genotype_qc_recap", **counts)
-    return counts
-
-
-def _qc_inputs(spark: SparkSession, data_dir: str):
-    samples, variants, g = qc_sets(spark, data_dir)
-    return samples, cut_lineage(variants), g
-
-
-def pca_scores(spark: SparkSession, data_dir: str, qc=None) -> tuple[DataFrame, list[float]]:
-    samples, variants, g = qc or _qc_inputs(spark, data_dir)
-    freqs = variants.filter((F.col("af") > 0) & (F.col("af") < 1))
-    std = gx.standardized(gx.keep_variants(g, freqs), freqs)
-    kept = _sequenced(spark, data_dir).join(samples, "sample", "left_semi")
-    scores, eig = gx.principal_components(std, kept, PCS)
+    """Variants surviving the full QC, with calls and frequency over kept samples, from the stored set."""
+    return store_study(spark, data_dir).variants.select(*VARIANT, "n_called", "ac", "af")
+
+
+def pca_scores(study: Study) -> tuple[DataFrame, list[float]]:
+    scores, eig = gx.principal_components(study.genotypes.filter((F.col("af") > 0) & (F.col("af") < 1)), study.samples, PCS)
     report("genotype_pca", eigenvalues=eig)
     return scores, eig
 
 
 def genotype_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten principal-component scores per kept sample."""
-    return pca_scores(spark, data_dir)[0]
+    return pca_scores(store_study(spark, data_dir))[0]
 
 
-def _association_inputs(spark: SparkSession, data_dir: str, response: str):
-    qc = _qc_inputs(spark, data_dir)
-    samples, variants, g = qc
-    scores, _ = pca_scores(spark, data_dir, qc)
-    design = _sequenced(spark, data_dir).join(samples, "sample", "left_semi").join(scores, "sample").filter(
-        F.col(response).isNotNull() & F.col("is_female").isNotNull()).select(
-        "sample", F.col(response).cast("double").alias(response), "pc1", "pc2", "pc3",
-        F.col("is_female").cast("double").alias("female"))
-    lo, hi = COMMON_AF
-    common = variants.filter((F.col("af") > lo) & (F.col("af") < hi))
-    g = gx.keep_variants(g, common).join(design.select("sample"), "sample", "left_semi")
-    return g, design
+def sample_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinship of every pair of kept samples, from variants off the X chromosome."""
+    study = store_study(spark, data_dir)
+    return gx.kinship(study.genotypes.filter(F.col("contig") != "X"), study.samples, study.samples.count())
+
+
+def _common(df: DataFrame) -> DataFrame:
+    return df.filter((F.col("af") > COMMON_AF[0]) & (F.col("af") < COMMON_AF[1]))
+
+
+def design_table(study: Study, scores: DataFrame, response: str):
+    """Response and covariates of the samples that have them: one row per sample, on the driver."""
+    rows = study.samples.join(scores, "sample").filter(F.col(response).isNotNull() & F.col("is_female").isNotNull())
+    return rows.select("place", F.col(response).cast("double").alias(response), "pc1", "pc2", "pc3",
+                       F.col("is_female").cast("double").alias("female")).orderBy("place").toPandas()
+
+
+def _linear(study: Study, scores: DataFrame) -> DataFrame:
+    design = design_table(study, scores, "caffeine_consumption")
+    return gx.linear_association(_common(study.genotypes), design, study.samples.count(), "caffeine_consumption", COVARIATES)
+
+
+def _logistic(study: Study, scores: DataFrame) -> DataFrame:
+    design = design_table(study, scores, "purple_hair")
+    return gx.logistic_association(_common(study.genotypes), design, study.samples.count(), "purple_hair", COVARIATES)
+
+
+def _fisher(study: Study) -> DataFrame:
+    rare = study.genotypes.filter((F.col("af") <= COMMON_AF[0]) | (F.col("af") >= COMMON_AF[1]))
+    status = study.samples.select("place", "purple_hair").collect()
+    return gx.fisher_association(rare, *([r.place for r in status if r.purple_hair is case] for case in (True, False)), len(status))
 
 
 def linear_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-variant OLS of caffeine consumption on genotype, three PCs and sex."""
-    g, design = _association_inputs(spark, data_dir, "caffeine_consumption")
-    return gx.linear_association(g, design, "caffeine_consumption", ["pc1", "pc2", "pc3", "female"])
+    study = store_study(spark, data_dir)
+    return _linear(study, pca_scores(study)[0])
 
 
 def logistic_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-variant logistic Wald test of purple hair on genotype, three PCs and sex."""
-    g, design = _association_inputs(spark, data_dir, "purple_hair")
-    return gx.logistic_association(g, design, "purple_hair", ["pc1", "pc2", "pc3", "female"])
+    study = store_study(spark, data_dir)
+    return _logistic(study, pca_scores(study)[0])
 
 
 def fisher_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fisher's exact test of case and control allele counts for rare and near-fixed variants."""
-    samples, variants, g = _qc_inputs(spark, data_dir)
-    lo, hi = COMMON_AF
-    rare = variants.filter((F.col("af") <= lo) | (F.col("af") >= hi))
-    status = _sequenced(spark, data_dir).select("sample", F.col("purple_hair").alias("_case"))
-    g = gx.keep_variants(g, rare).join(F.broadcast(status), "sample")
-    t = gx.with_fisher_p(gx.allele_table(g, "_case"))
-    return t.select(*VARIANT, "case_alt", "case_ref", "ctrl_alt", "ctrl_ref", "p_value")
+    return _fisher(store_study(spark, data_dir))
 
 
-def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected against observed -log10 p of the linear scan, ranked by p.
+def association_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw calls to results: a row per kept variant with the p-values of both traits.
 
-    Ranks come from ``global_rank``: rows are numbered within value ranges
-    and offset by the sizes of the earlier ranges, so no single task sees
-    every row.
+    Common variants have a linear test of caffeine consumption and a logistic one of purple
+    hair, others Fisher's exact test of purple hair. All read one stored data set; beside
+    it lie ``results`` and a table of Q-Q points per test (``qq_linear``, ``qq_logistic``,
+    ``qq_fisher``).
     """
-    p = linear_association(spark, data_dir).filter(F.col("p_value").isNotNull() & ~F.isnan("p_value")).cache()
-    ranked = global_rank(p.select(*VARIANT, "p_value"), ["p_value", *VARIANT])
+    study = store_study(spark, data_dir)
+    scores = pca_scores(study)[0]
+    tests = {"linear": _linear(study, scores), "logistic": _logistic(study, scores), "fisher": _fisher(study)}
+    p = {}
+    for name, result in tests.items():
+        save_table(result, f"{study.folder}/{name}")
+        p[name] = spark.read.parquet(f"{study.folder}/{name}").select(*VARIANT, F.nanvl("p_value", F.lit(None).cast("double")).alias(name))
+        save_table(_qq(p[name], name), f"{study.folder}/qq_{name}")
+    common = (F.col("af") > COMMON_AF[0]) & (F.col("af") < COMMON_AF[1])
+    results = study.variants
+    for one in p.values():
+        results = results.join(one, VARIANT, "left")
+    results = results.select(*VARIANT, "af", F.col("linear").alias("caffeine_p"), F.when(common, "wald").when(~common, "fisher").alias("hair_test"),
+                             F.when(common, F.col("logistic")).when(~common, F.col("fisher")).alias("hair_p"))
+    save_table(results, f"{study.folder}/results")
+    report("association_study", folder=study.folder)
+    return spark.read.parquet(f"{study.folder}/results")
+
+
+def _qq(p: DataFrame, column: str = "p_value") -> DataFrame:
+    """Each variant's p-value against the one expected at its rank, both as -log10."""
+    p = p.select(*VARIANT, column).filter(F.col(column).isNotNull() & ~F.isnan(column))
     n = p.count()
-    return ranked.select(*VARIANT, F.col("rank").cast("long"), (-F.log10(F.col("rank") / F.lit(n))).alias("expected"),
-                         (-F.log10("p_value")).alias("observed"))
+    return global_rank(p, [column, *VARIANT], n).select(
+        *VARIANT, F.col("rank").cast("long"), (-F.log10(F.col("rank") / F.lit(n))).alias("expected"), (-F.log10(column)).alias("observed"))
+
+
+def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected against observed -log10 p of the linear scan, ranked by p."""
+    return _qq(cut_lineage(linear_association(spark, data_dir)))
 
 
-def global_rank(df: DataFrame, order: list[str], out: str = "rank", buckets: int = 64) -> DataFrame:
-    """1-based position in a total order, without a single-partition window.
+def global_rank(df: DataFrame, order: list[str], n: int, out: str = "rank", rows: int = 100_000) -> DataFrame:
+    """1-based position in a total order of ``n`` rows, without a single-partition window.
 
-    Rows are cut into ``buckets`` ranges of the first ordering column at
-    approximate quantiles (equal values share a range), each range is
-    numbered on its own, and the sizes of the earlier ranges (a table of at
-    most ``buckets`` rows) are added as offsets.
+    Rows are cut into ranges of about ``rows`` rows of the first ordering column at
+    approximate quantiles (equal values share a range), each range is numbered on its own,
+    and the sizes of the earlier ranges are added as offsets.
     """
+    buckets = n // rows + 1
     first = order[0]
-    cuts = df.agg(F.percentile_approx(first, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("_e"))
+    cuts = df.agg(F.percentile_approx(first, [i / buckets for i in range(1, buckets)] or [0.5], 10 * buckets).alias("_e"))
     staged = with_scalars(df, cuts).withColumn("_b", F.size(F.filter("_e", lambda e: e < F.col(first)))).drop("_e")
     sizes = staged.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_b", (F.sum("_size").over(Window.orderBy("_b")) - F.col("_size")).alias("_off"))
