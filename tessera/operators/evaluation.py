@@ -44,12 +44,17 @@ def full_confusion(df: DataFrame, classes: Sequence[str], label: str = "label",
     return filled.withColumn("share", F.try_divide(F.col("n"), of_class))
 
 
-def auroc(df: DataFrame, label: str = "label", score: str = "score") -> float:
+def auroc(df: DataFrame, label: str = "label", score: str = "score") -> float | None:
     """Exact area under the ROC curve; tied scores form one trapezoid step.
 
+    None if all rows have the same label, as there is nothing to tell apart then.
+
     The evaluator sorts the distinct scores across the cluster and
     integrates cumulative counts; ``numBins=0`` disables down-sampling.
     """
+    ends = df.agg(F.min(label).alias("lo"), F.max(label).alias("hi")).first()
+    if ends.lo == ends.hi:
+        return None
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(df.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))))
 
@@ -90,14 +95,14 @@ def feature_importances(model, names: Sequence[str]) -> list[tuple[str, float, f
     return [(n, v, 100.0 * v / total) for n, v in rows]
 
 
-def permute_column(df: DataFrame, col: str, seed: int, key: Sequence[str], blocks: int = 256) -> DataFrame:
-    """Shuffle one column's values among the rows, fixed by ``seed``.
+def permute_column(df: DataFrame, col: str, seed: int, key: Sequence[str], rows: int, block: int = 100_000) -> DataFrame:
+    """Shuffle one column's values among the ``rows`` rows, fixed by ``seed``.
 
-    Rows are dealt into ``blocks`` random blocks and put in random order
-    within each block; every row takes the value of the next row of its
-    block (the last takes the first). Blocks are window partitions, so no
-    task ever holds more than one block.
+    Rows are dealt into random blocks of about ``block`` rows and put in random order
+    within each; every row takes the value of the next row of its block (the last takes
+    the first). Blocks are window partitions, so no task ever holds more than one.
     """
+    blocks = rows // block + 1
     staged = df.withColumns({"_b": F.floor(unit_hash(key, seed) * blocks), "_o": unit_hash(key, seed + 1)})
     w = Window.partitionBy("_b").orderBy("_o", *key)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 _TWO_53 = float(2 ** 53)
 
 
@@ -47,15 +49,37 @@ def split(df: DataFrame, weights: Sequence[float], seed: int, key: Sequence[str]
     return [labelled.filter(F.col("_part") == str(i)).drop("_part") for i in range(len(weights))]
 
 
-def split_first(df: DataFrame, order_by: Sequence[str | Column], n: int) -> tuple[DataFrame, DataFrame]:
-    """First ``n`` rows by ``order_by`` and the rest (a multiset difference).
+def split_first(df: DataFrame, order_by: Sequence[str], n: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``n`` rows by ``order_by``, then all other columns, and the rest.
 
-    The first part is a bounded top-n sort; the rest is ``exceptAll``, which
-    keeps the right number of copies of repeated rows. Order by enough
-    columns to make the boundary unambiguous (e.g. every column).
+    NULL comes first and text goes by code point. Equal rows are counted before anything
+    is sorted; then the rows are dealt into ranges, and only the range that holds row
+    number ``n`` is put in order by one task. The counts say how many copies of that row
+    belong to each part, so repeats are kept and no row is sorted or moved twice.
     """
-    first = df.orderBy(*order_by).limit(n)
-    return first, df.exceptAll(first)
+    order = [*order_by, *(c for c in df.columns if c not in order_by)]
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    ranged = cut_lineage(copies.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = sorted(ranged.groupBy("_range").agg(F.sum("_copies")).collect())
+    before, cut = 0, -1
+    for part, size in sizes:
+        if before + size > n:
+            cut = part
+            break
+        before += size
+    else:
+        cut = float("inf")
+    # What the range that is cut still gives to the first part, row by row.
+    earlier = F.sum("_copies").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.least("_copies", F.greatest(F.lit(0), F.lit(n - before) - F.coalesce(earlier, F.lit(0))))
+    split = ranged.filter(F.col("_range") == F.lit(cut)).withColumn("_first", inside).unionByName(
+        ranged.filter(F.col("_range") != F.lit(cut)).withColumn("_first", F.when(F.col("_range") < F.lit(cut), F.col("_copies")).otherwise(0)))
+
+    def part(times: Column) -> DataFrame:
+        rows = split.withColumn("_times", times).filter("_times > 0")
+        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(*df.columns)
+
+    return part(F.col("_first")), part(F.col("_copies") - F.col("_first"))
 
 
 def bucket_label(value: Column, edges: Sequence[float], fmt: str = "{lo} to {hi}") -> tuple[Column, Column]:

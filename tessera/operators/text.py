@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Trimmed from both ends of text fields.
 WHITE_SPACE = " \t\n\r\f\v"
+#: Separates words: white space of any script.
+SPACES = r"[\s\p{Z}]+"
 
 
 def strip(text: str | Column) -> Column:
@@ -30,7 +32,7 @@ def english_stop_words() -> list[str]:
 def tokenize(text: Column, strip: str = r"[.!?\-]") -> Column:
     """Delete the ``strip`` characters, lower-case, split on white space, drop empty tokens."""
     cleaned = F.lower(F.regexp_replace(text, strip, ""))
-    return F.filter(F.split(cleaned, r"\s+"), lambda t: t != "")
+    return F.filter(F.split(cleaned, SPACES), lambda t: t != "")
 
 
 def remove_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:
@@ -78,7 +80,7 @@ def term_counts(df: DataFrame, terms: str, term_col: str = "term") -> DataFrame:
 def corpus_words(text: Column) -> Column:
     """Lower-cased words split on white space, stripped of leading and trailing
     characters that are neither letters nor digits, empty ones dropped."""
-    words = F.split(F.lower(text), r"\s+")
+    words = F.split(F.lower(text), SPACES)
     stripped = F.transform(words, lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
     return F.filter(stripped, lambda w: w != "")
 

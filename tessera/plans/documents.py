@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import text
 from tessera.operators.panel import top_k
 from tessera.plans.reports import report
+from tessera.session import cut_lineage, run_dir
 from tessera.sources.files import read_table, write_lines
 
 # Default stop words of the corpus word count.
@@ -60,9 +61,15 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words(read_table(spark, data_dir, "documents"), "text")
 
 
-def write_word_counts(spark: SparkSession, data_dir: str, path: str) -> bool:
+def stored_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word counts, also written as text lines to a new folder of the shared one."""
+    counts = cut_lineage(word_frequencies(spark, data_dir))
+    write_word_counts(counts, run_dir(spark, "word_frequencies"))
+    return counts
+
+
+def write_word_counts(freq: DataFrame, path: str) -> bool:
     """Write ``word<TAB>count`` lines; skipped (returns False) when the folder exists."""
-    freq = word_frequencies(spark, data_dir)
     lines = freq.orderBy("rank").select(F.concat_ws("\t", "word", F.col("n").cast("string")).alias("value"))
     written = write_lines(lines.coalesce(1), path, skip_if_exists=True)
     report("word_frequencies", path=path, written=written)

@@ -62,6 +62,13 @@ def load_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return sensors.latest_readings(good), bad
 
 
+def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean reading table, written to a new folder of the shared one with the quarantine beside it."""
+    paths = write_reading_store(spark, data_dir, run_dir(spark, "readings"))
+    report("sensor_reading_load", **paths)
+    return spark.read.parquet(paths["readings"])
+
+
 def sensor_reading_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated readings, one per well, tag and time, latest load wins."""
     return load_readings(spark, data_dir)[0]
@@ -356,7 +363,7 @@ def train_type_classifier(spark: SparkSession, data_dir: str, model_dir: str):
     """Tune a forest on the training part; save, reload and return the reloaded model and test rows."""
     names = sensor_names(spark, data_dir)
     table = training_table(spark, data_dir).filter(F.col("maintenance_type") != UNKNOWN).na.fill(0.0, names)
-    train, test = tables.split(table, [0.8, 0.2], SPLIT_SEED, key=["well_id", "maint_date", "maintenance_type"])
+    train, test = tables.split(table, [0.7, 0.3], SPLIT_SEED, key=["well_id", "maint_date", "maintenance_type"])
     train = train.cache()
     indexer = StringIndexer(inputCol="maintenance_type", outputCol="label", stringOrderType="frequencyDesc").fit(train)
     assembler = VectorAssembler(inputCols=names, outputCol="features")

@@ -8,6 +8,7 @@ shuffled among the test rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.operators import evaluation, tables
 from tessera.plans.reports import report
 
-TRAIN_ROWS = 10000
+TRAIN_SHARE = 0.7
 SEED = 42
 PERMUTE_SEED = 7
 
@@ -32,19 +33,19 @@ def candidates(seed: int = SEED) -> dict:
     }
 
 
-def split_train_test(rows: DataFrame, order_by: Sequence[str], n_train: int = TRAIN_ROWS):
-    """The first ``n_train`` rows in ``order_by`` order train; the rest test."""
-    return tables.split_first(rows, [F.col(c) for c in order_by], n_train)
+def split_train_test(rows: DataFrame, order_by: Sequence[str], share: float = TRAIN_SHARE):
+    """The first ``share`` of all rows in ``order_by`` order trains, rounded down; the rest tests."""
+    return tables.split_first(rows, order_by, math.floor(share * rows.count()))
 
 
 def leaderboard(rows: DataFrame, feature_cols: Sequence[str], label: str, order_by: Sequence[str],
-                model_dir: str | None = None, n_train: int = TRAIN_ROWS):
+                model_dir: str | None = None, share: float = TRAIN_SHARE):
     """Fit every candidate, rank by held-out log loss (rank 1 is lowest).
 
     Returns (leaderboard frame, best model, test rows).
     """
     spark = rows.sparkSession
-    train, test = split_train_test(rows, order_by, n_train)
+    train, test = split_train_test(rows, order_by, share)
     train = train.cache()
     test = test.cache()
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features")
@@ -64,6 +65,7 @@ def leaderboard(rows: DataFrame, feature_cols: Sequence[str], label: str, order_
         best.write().overwrite().save(f"{model_dir}/best")
         best = PipelineModel.load(f"{model_dir}/best")
     report("readmission_leaderboard", best=best_name, test_rows=test.count())
+    train.unpersist()
     frame = spark.createDataFrame(table, "model string, log_loss double, rank int")
     return frame, best, test
 
@@ -72,10 +74,10 @@ def feature_impact(best, test: DataFrame, feature_cols: Sequence[str], label: st
                    seed: int = PERMUTE_SEED) -> DataFrame:
     """Loss increase when each feature is shuffled among the test rows, normalised by the largest."""
     spark = test.sparkSession
-    base = best.transform(test).agg(F.avg(evaluation.log_loss_expr(label, "probability"))).first()[0]
+    base, n = best.transform(test).agg(F.avg(evaluation.log_loss_expr(label, "probability")), F.count(F.lit(1))).first()
     rows = []
     for i, c in enumerate(feature_cols):
-        shuffled = evaluation.permute_column(test, c, seed + i, list(key))
+        shuffled = evaluation.permute_column(test, c, seed + i, list(key), n)
         loss = best.transform(shuffled).agg(F.avg(evaluation.log_loss_expr(label, "probability"))).first()[0]
         rows.append((c, None if loss is None or base is None else float(loss - base)))
     top = max((r for _, r in rows if r is not None), default=None)

@@ -23,8 +23,8 @@ def test_word_rules(spark):
 
 def test_write_lines_skips_existing(spark, sf0001, scratch):
     path = os.path.join(scratch, "words")
-    assert documents.write_word_counts(spark, sf0001, path) is True
-    assert documents.write_word_counts(spark, sf0001, path) is False
+    assert documents.write_word_counts(documents.word_frequencies(spark, sf0001), path) is True
+    assert documents.write_word_counts(documents.word_frequencies(spark, sf0001), path) is False
     first = spark.read.text(path).first()[0]
     assert "\t" in first
 
@@ -54,3 +54,10 @@ def test_results_catalog_cleans_up(spark, sf0001):
     assert all(r.n_rows > 0 for r in listing)
     db = listing[0].database
     assert db not in [d.name for d in spark.catalog.listDatabases()]
+
+
+def test_white_space_of_any_script_separates_words(spark):
+    # Made-up words between an ideographic, a no-break and a plain space.
+    from tessera.operators import text
+    row = spark.createDataFrame([("one　two three  four",)], "t string").select(text.corpus_words(F.col("t")), text.tokenize(F.col("t"))).first()
+    assert list(row) == [["one", "two", "three", "four"]] * 2

@@ -95,3 +95,29 @@ def test_full_confusion(spark):
     df = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b")], "label string, prediction string")
     got = {(r.actual, r.predicted): (r.n, r.share) for r in evaluation.full_confusion(df, ["a", "b", "c"]).collect()}
     assert len(got) == 9 and got["a", "b"] == (1, 0.5) and got["b", "a"] == (0, 0.0) and got["c", "c"] == (0, None)
+
+
+def test_split_first_cuts_at_any_rank(spark):
+    # Made-up rows with NULLs, repeats and text that sorts by code point.
+    import random
+    pick = random.Random(9)
+    rows = [(pick.choice([None, "a", "B", "é", "z"]), pick.choice([None, 1, 2]), pick.choice([None, 0.5, -1.0])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a string, b int, c double").repartition(4)
+    ordered = sorted(rows, key=lambda r: [(r[i] is not None, r[i] if r[i] is not None else 0) for i in (1, 0, 2)])
+    for n in (0, 1, 150, 211, 299, 300, 400):
+        first, rest = tables.split_first(df, ["b"], n)
+        assert sorted(map(tuple, first.collect()), key=str) == sorted(ordered[:n], key=str)
+        assert sorted(map(tuple, rest.collect()), key=str) == sorted(ordered[n:], key=str)
+
+
+def test_auroc_needs_both_labels(spark):
+    # Made-up scores.
+    df = spark.createDataFrame([(1.0, 0.2), (1.0, 0.9)], "label double, score double")
+    assert evaluation.auroc(df) is None and evaluation.auroc(df.limit(0)) is None
+    assert evaluation.auroc(df.union(spark.createDataFrame([(0.0, 0.5)], df.schema))) == 0.5
+
+
+def test_permuted_column_keeps_its_values(spark):
+    df = spark.range(1000).selectExpr("id", "id AS x")
+    out = evaluation.permute_column(df, "x", 3, ["id"], 1000, block=300).collect()
+    assert sorted(r.x for r in out) == list(range(1000)) and sum(r.x == r.id for r in out) < 20

@@ -73,3 +73,38 @@ def test_nearest_neighbours_with_large_tie_group(spark):
         others = sorted(((sum((a - b) ** 2 for a, b in zip(v, w)), oid) for _, oid, w in rows if oid != pid))
         for rank, (d, oid) in enumerate(others[:5], start=1):
             assert got[(pid, rank)] == (oid, round(d, 9))
+
+
+def test_star_behind_a_space_stays(spark):
+    # Made-up names: the star goes only from the very end, before white space does.
+    raw = spark.createDataFrame([("f_1990.csv", n) for n in ("Ann Lee* ", "Ann Lee *", " Bo**")], "file_name string, player string")
+    assert [r.player for r in seasons.clean_season_lines(raw).collect()] == ["Ann Lee*", "Ann Lee", "Bo"]
+
+
+def test_backtest_equals_a_fit_per_year(spark, sf001):
+    import numpy as np
+    from pyspark.sql import functions as F
+    features = seasons.forecast_features(spark, sf001).cache()
+    z = [f"z{s}" for s in seasons.SCORES]
+    rows = features.filter(F.col("year") <= seasons.LAST_SEASON).toPandas().dropna(subset=z, how="all")
+    found = {r.year: r for r in seasons.backtest_forecasts(features).collect()}
+    assert found.keys() == set(rows.year)
+    fitted = 0
+    for year, now in rows.groupby("year"):
+        past, total = rows[rows.year < year], 0.0
+        for s in z:
+            known = past.dropna(subset=[s])
+            X = np.column_stack([np.ones(len(known)), known.tenure, known[f"{s}_prev"]]).astype(float)
+            beta, _, rank, _ = np.linalg.lstsq(X, known[s], rcond=None) if len(known) else (0, 0, 0, 0)
+            total = total + np.column_stack([np.ones(len(now)), now.tenure, now[f"{s}_prev"]]).astype(float) @ beta if rank == 3 else np.nan
+        r = found[year]
+        error = lambda guess: float(np.sqrt(np.mean((guess - now.ztot) ** 2)))
+        assert (r.n_train, r.n_players) == (len(past), len(now))
+        assert r.rmse_repeat == pytest.approx(error(now.ztot_prev))
+        assert r.rmse_forecast == (None if np.isnan(total).all() else pytest.approx(error(total)))
+        fitted += r.rmse_forecast is not None
+    assert fitted > 20
+    changed = features.withColumn("zpts", F.when(F.col("year") >= 2000, F.col("zpts") * 3 + 1).otherwise(F.col("zpts")))
+    later = {r.year: r for r in seasons.backtest_forecasts(changed).collect()}
+    assert all(later[y].rmse_forecast == (r.rmse_forecast and pytest.approx(r.rmse_forecast, rel=1e-12)) for y, r in found.items() if y < 2000)
+    assert later[2005].rmse_forecast != found[2005].rmse_forecast
