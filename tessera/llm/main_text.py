@@ -18,10 +18,10 @@ _PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 #: Elements without content, and those whose content is no markup.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style title textarea noscript template iframe svg math object select".split())
+RAW = frozenset("script style title textarea noscript template iframe svg object select".split())
 #: Elements within a line of text. All others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr img".split())
+                   "small span strike strong sub sup time tt u var wbr img math mi mn mo mrow msub msup mtext".split())
 #: Elements that an opening tag of the same group ends, and the elements where that stops.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -34,25 +34,50 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising banner
                         "consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination "
                         "popup promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe "
                         "toolbar widget".split())
+#: Wrappers and words that an article or main element can stand in all the same.
+WRAPPERS = frozenset("form dialog fieldset".split())
+WRAPPER_WORDS = frozenset("banner masthead modal notice popup search sidebar social toolbar widget".split())
+#: Words that say nothing about what a part holds; next to them, a word above still marks it.
+PLAIN_WORDS = frozenset("area articles bar block body bottom box buttons container form group inline inner item links list outer posts "
+                        "section signup slot top unit wrap wrapper".split())
 #: Elements and words that name the main part, and the points that this is worth.
 MAIN, MAIN_WORDS, MAIN_POINTS = frozenset(["article", "main"]), frozenset("article main".split()), 25.0
 
 
+def _names(attributes: str) -> list[set[str]]:
+    """The words of each class, id or role."""
+    if "=" not in attributes:
+        return []
+    return [{part.lower() for part in _PART.findall(name)} for value in _NAMES.findall(attributes) for name in value.split()]
+
+
 class Node:
     """An element: its points, the characters of its text, and those inside links."""
 
-    __slots__ = ("tag", "parent", "main", "aside", "inside", "points", "chars", "linked", "chosen")
+    __slots__ = ("tag", "parent", "main", "aside", "wrapped", "inside", "points", "chars", "linked", "chosen")
 
     def __init__(self, tag: str, attributes: str = "", parent: Node | None = None):
-        words = {part.lower() for value in _NAMES.findall(attributes) for part in _PART.findall(value)} if "=" in attributes else set()
+        names = _names(attributes)
+        words = set().union(*names)
         self.tag, self.parent = tag, parent
         self.main = tag in MAIN or bool(words & MAIN_WORDS)
-        self.inside = self.main or bool(parent and parent.inside)
-        self.aside = bool(parent and parent.aside) or tag in ASIDE or (tag == "header" and not self.inside) or (
-            tag not in ("html", "body") and not self.main and bool(words & ASIDE_WORDS))
+        within = bool(parent and parent.inside)
+        self.inside = self.main or within
+        # Inside an article, a section on related work is text, but a box of related links isn't.
+        marks = set().union(*(n for n in names if n <= ASIDE_WORDS | PLAIN_WORDS)) if within else words
+        marks = marks & ASIDE_WORDS if tag not in ("html", "body") and not self.main else set()
+        own = bool(marks) or tag in ASIDE or (tag == "header" and not self.inside)
+        # Whether only wrappers set the text aside, so that an article in them counts.
+        wrapper = not own or (tag in WRAPPERS or tag not in ASIDE | {"header"}) and marks <= WRAPPER_WORDS
+        self.wrapped = wrapper and (parent is None or parent.wrapped)
+        self.aside = own or bool(parent and parent.aside) and not (tag in MAIN and self.wrapped)
         self.points, self.chars, self.linked, self.chosen = 0.0, 0, 0, False
 
 
+#: Words that mark an advert, also within a line of text.
+ADS = frozenset("ad ads advert adverts advertisement advertising promo promoted sponsored".split())
+
+
 class Page:
     """The elements of a page, parents first, and its blocks of text in order.
 
@@ -79,7 +104,7 @@ class Page:
                 continue
             closing, tag, attributes = token.group(1, 2, 3) if token[2] else token.group(4, 5, 6)
             tag = (tag or "").lower()
-            if tag == "a":
+            if tag == "a" and not any(n & ADS for n in _names(attributes)):
                 linked = not closing
             elif tag == "br":
                 self._add(" ", linked)
@@ -87,6 +112,8 @@ class Page:
                 if not closing and not attributes.endswith("/"):
                     end = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at, last)
                     at = end.end() if end else len(page)
+            elif tag in INLINE and tag not in VOID and not closing and "=" in attributes and any(n & ADS for n in _names(attributes)):
+                at = self._end_of(tag, page, at, last)
             elif tag and tag not in INLINE:
                 self._end_block()
                 linked = False
@@ -100,6 +127,16 @@ class Page:
                     self._open[tag] += 1
         self._end_block()
 
+    @staticmethod
+    def _end_of(tag: str, page: str, at: int, last: int) -> int:
+        """Where the inline element ``tag`` that was opened before ``at`` ends."""
+        depth = 1
+        for edge in re.compile(rf"<(/?){tag}\b[^>]*>", re.IGNORECASE).finditer(page, at, last):
+            depth += -1 if edge[1] else 1
+            if not depth:
+                return edge.end()
+        return at
+
     def _add(self, text: str, linked: bool) -> None:
         if not self._stack[-1].aside:
             self._parts.append(text)

@@ -32,6 +32,16 @@ def test_main_text():
         main_text(odd)
 
 
+def test_wrapped_articles_count():
+    # Markup made up for this test.
+    text = "First, long paragraph, with text, and more text, that goes on."
+    assert main_text(f"<form><article><p>{text}</article></form>") == text
+    assert main_text(f'<div class="content-sidebar-wrap"><main><p>{text}</main></div><div class=sidebar><p>Aside, no</div>') == text
+    comments = '<div id="comments"><article><p>Nice, very nice, really nice, so nice, and, and, and.</article></div>'
+    assert main_text(f'<article><p>{text}<section id="related-work"><p>Kept.</section><div class="related-posts">no</div>{comments}</article>{comments}') == f"{text} Kept."
+    assert main_text(f'<p>{text} One <span class="ad">no <span>no</span></span>line <math><mi>x</mi></math>') == f"{text} One line x"
+
+
 def test_main_text_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(r.n_chars for r in extract_main_text(pages).collect()) == [0, len(main_text(PAGE)), len(main_text(PAGE))]
@@ -64,7 +74,6 @@ def test_token_files(spark, scratch):
     texts = {3: "a  b\n c", 1: None, 7: " x", 5: "it's  ok\n\n<|endoftext|>", 9: "plain words, and more. 中文, x", 11: "a\nb #c", 12: "tab\tx é, y,", 2: "word " * 3000}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     write_token_files(docs, scratch + "/t", path, 2)
     start = 0
     for row, key in zip(read_token_files(spark, scratch + "/t").orderBy("start").collect(), sorted(texts)):
@@ -89,6 +98,10 @@ def test_mixture_reaches_its_budgets(spark):
     sums = {r["source"]: r.n for r in mixed.groupBy("leaf.source").agg(F.sum(F.col("n_tokens") * F.col("copies")).alias("n")).collect()}
     assert sums == {"small": 20000, "large": 20000}
     assert mix_sources(docs.limit(0), {"source": F.col("source")}, F.lit(1.0)).count() == 0
+    dotted = docs.limit(5).withColumn("a.b", F.lit(1))
+    assert mix_sources(dotted, {"source": F.col("source")}, F.lit(1.0)).select("doc.*").columns == dotted.columns
+    with pytest.raises(ValueError):
+        mix_sources(docs, {"tokens": F.col("source")}, F.lit(1.0))
 
 
 def test_language_of_rows_outside_the_sample(spark):
@@ -101,3 +114,5 @@ def test_language_of_rows_outside_the_sample(spark):
     assert sum(r.language == r.truth for r in found if r.truth) >= 0.98 * 800
     assert [r.language for r in found if r.truth is None] == [UNKNOWN] * 2
     assert identify_language(docs.limit(0), F.col("lang"), F.col("host"), F.lit("org")).count() == 0
+    dotted = identify_language(docs.withColumn("a.b", F.lit(1)), F.col("lang"), F.col("host"), F.lit("org"), sample=50)
+    assert dotted.select("doc.*").columns[-1] == "a.b"
