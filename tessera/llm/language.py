@@ -126,7 +126,7 @@ def identify_language(docs: DataFrame, declared: Column, host: Column, suffix: C
     languages, table = fit_text_model(docs, declared, text_col, sample)
     score = F.arrow_udf(_evidence(docs.sparkSession.sparkContext.broadcast(table)), "array<double>")
     n = len(languages)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), declared.cast("string").alias("declared"), host.cast("string").alias("host"),
+    rows = docs.select(F.struct("*").alias("doc"), declared.cast("string").alias("declared"), host.cast("string").alias("host"),
                        suffix.cast("string").alias("suffix"), score(F.col(text_col)).alias("scores"))
     if not n:
         return rows.select("doc", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("probability"))

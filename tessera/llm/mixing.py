@@ -54,8 +54,10 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], weight: Column, tota
     Null levels are leaves of their own. Rows repeated with their id stay together. A leaf may hold
     most rows: only one slice of it, of about ``SLICE_DOCS`` documents, is ever sorted.
     """
+    if set(levels) & {"tokens", "docs", "weight", "parent", "given"}:
+        raise ValueError("levels can't be called tokens, docs, weight, parent or given")
     tokens = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.struct(*[c.alias(k) for k, c in levels.items()]).alias("leaf"),
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(*[c.alias(k) for k, c in levels.items()]).alias("leaf"),
                        F.col(id_col).alias("id"), tokens.alias("n_tokens"))
     counted = stored(rows.select("leaf", "id", "n_tokens"), "token_counts")
     leaves = counted.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")).select("leaf.*", "tokens", "docs").withColumn("weight", weight.cast("double"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import connected_components
-from tessera.llm.store import stored
+from tessera.llm.store import free_name, stored
 from tessera.llm.words import NOT_SPACE, grams, mix, small_batches, spans, words
 
 #: Bins of a signature, and the share of pairs right at the threshold that may share no band.
@@ -236,10 +236,11 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     # Null ids come last, so that a document with an id is the one that stays.
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     found = stored(near_copies(docs.select(row.alias("row"), "text"), "row", shingle=shingle, percent=percent), "near_copies")
-    gone = found.filter("NOT kept").select(F.col("row").alias("_row")).distinct()
-    left = docs.join(gone, row == F.col("_row"), "left_anti")
-    repeated = stored(found.groupBy(F.col("row").alias("_row")).count().filter("count > 1").select("_row"), "repeated_rows")
+    name = free_name(docs, "row")
+    gone = found.filter("NOT kept").select(F.col("row").alias(name)).distinct()
+    left = docs.join(gone, row == F.col(name), "left_anti")
+    repeated = stored(found.groupBy(F.col("row").alias(name)).count().filter("count > 1").select(name), "repeated_rows")
     if repeated.isEmpty():
         return left
-    once = left.join(repeated, row == F.col("_row"), "left_anti")
-    return once.union(left.join(repeated, row == F.col("_row"), "left_semi").dropDuplicates())
+    once = left.join(repeated, row == F.col(name), "left_anti")
+    return once.union(left.join(repeated, row == F.col(name), "left_semi").dropDuplicates())

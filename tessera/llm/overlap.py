@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import ALPHANUMERIC, grams, small_batches, words
+from tessera.llm.store import free_name
+from tessera.llm.words import ALPHANUMERIC, grams, places, small_batches, words
 
 #: Characters of benchmark text that go to every executor at once; more are searched in turns.
 BLOCK_CHARS = 50_000_000
@@ -126,13 +127,17 @@ def longest_matches(text: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndar
         go_on = (lo < hi) & ~done
         suffix, lo, hi = suffix[go_on], lo[go_on], hi[go_on]
     suffix, lo, hi = (np.concatenate(x) for x in zip(*found))
-    count = hi - lo
-    which = np.repeat(suffix, count)
-    at = order[np.repeat(lo - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())]
-    # A match that begins one word earlier in both texts is part of a longer one.
+    # A match that begins one word earlier in both texts is part of a longer one. Neighbours in
+    # the suffix array often follow the same word, so whole runs of them are skipped at once.
+    before = np.where(order > 0, text[order - 1], 0)
+    edges = np.flatnonzero(np.r_[True, before[1:] != before[:-1], True])
+    first, last = np.searchsorted(edges, lo, "right") - 1, np.searchsorted(edges, hi)
+    match, run = np.repeat(np.arange(len(suffix)), last - first), places(first, last)
+    new = before[edges[run]] != items.sequence[items.starts[suffix[match]] - 1]
+    match, run = match[new], run[new]
+    begin, end = np.maximum(lo[match], edges[run]), np.minimum(hi[match], edges[run + 1])
+    which, at = np.repeat(suffix[match], end - begin), order[places(begin, end)]
     start = items.starts[which]
-    leftmost = (at == 0) | (text[at - 1] != items.sequence[start - 1])
-    which, at, start = which[leftmost], at[leftmost], start[leftmost]
     length = items.windows[which].copy()
     growing = np.arange(len(which))
     while len(growing):
@@ -229,8 +234,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     """
     row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     found = benchmark_matches(docs.select(row.alias("row"), "text"), benchmark, window, id_col="row")
-    hit = found.filter(F.size("matches") > 0).select(F.col("row").alias("_hit")).distinct()
-    return docs.join(hit, row == F.col("_hit"), "left_anti")
+    name = free_name(docs, "hit")
+    hit = found.filter(F.size("matches") > 0).select(F.col("row").alias(name)).distinct()
+    return docs.join(hit, row == F.col(name), "left_anti")
 
 
 def document_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

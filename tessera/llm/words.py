@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
+#: Powers that a worker keeps for later texts; those for longer ones are computed anew.
+KEPT_POWERS = 1 << 21
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 _bytes = np.arange(256)
@@ -54,9 +56,12 @@ _value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 def _power(kind: str, n: int) -> np.ndarray:
     """The first n powers of the base, or of its inverse, modulo 2**64."""
     if len(_powers[kind]) < n:
-        step = np.full(max(n, 2 * len(_powers[kind])), _BASE if kind == "up" else pow(_BASE, -1, 2**64), np.uint64)
+        step = np.full(n, _BASE if kind == "up" else pow(_BASE, -1, 2**64), np.uint64)
         step[0] = 1
-        _powers[kind] = np.multiply.accumulate(step)
+        powers = np.multiply.accumulate(step)
+        if n > KEPT_POWERS:
+            return powers
+        _powers[kind] = powers
     return _powers[kind][:n]
 
 
@@ -118,6 +123,17 @@ def words(texts, kind: np.ndarray, fold_case: bool = False, block_bytes: int = 1
     pa.default_memory_pool().release_unused()
 
 
+def places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places of the ranges ``start .. end``, one range after the other."""
+    lengths = ends - starts
+    upto = np.cumsum(lengths)
+    total = int(upto[-1]) if len(upto) else 0
+    kind = np.int32 if max(total, ends.max(initial=0)) < 2**31 else np.int64
+    out = np.repeat((ends - upto).astype(kind), lengths)
+    out += np.arange(total, dtype=kind)
+    return out
+
+
 def rows_of(bounds: np.ndarray) -> np.ndarray:
     """The row of each word."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

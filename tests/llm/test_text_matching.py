@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm.copies import exact_copies
 from tessera.llm.licenses import scan_licenses
@@ -150,3 +151,19 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (exact_copies, near_copies, remove_repeats, scan_licenses):
         assert operator(none).count() == 0
+
+
+def test_columns_may_be_called_like_the_stages_own(spark):
+    # Rows made up for this test.
+    docs = spark.createDataFrame([(1, LONG, 1, 2), (2, LONG + " x", 1, 2), (3, "a b c d e f g h i j k", 1, 2)], "doc_id long, text string, row int, hit int")
+    assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == [1, 3]
+    items = spark.createDataFrame([("q", "b c d e f g h i j k")], "item_id string, text string")
+    assert sorted(r.doc_id for r in decontaminate(docs, items).collect()) == [1, 2]
+
+
+def test_benchmark_in_a_text_of_one_word(spark):
+    """Every pair of a place in the text and one in the item matches; they aren't listed."""
+    docs = spark.createDataFrame([(1, "la " * 200_000), (2, "x " + "la " * 12 + "y")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "la " * 400), ("b", "x " + "la " * 9 + "z"), ("c", "x " + "la " * 9 + "la")], "item_id string, text string")
+    found = benchmark_matches(docs, items).select("doc_id", words_covered(F.col("matches")).alias("n"), F.array_sort(F.array_distinct("matches.item")).alias("items"))
+    assert sorted(map(tuple, found.collect())) == [(1, 200_000, ["a", "c"]), (2, 13, ["a", "b", "c"])]
