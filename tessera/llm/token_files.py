@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import files, open_file, write_bytes
-from tessera.llm.words import text_column
+from tessera.llm.words import places, text_column
 from tessera.session import run_dir
 
 #: Stands for a null document id in the index.
 NO_ID = -(2**63)
-#: Pieces of text whose ids a worker remembers, and texts that are encoded at once.
-REMEMBERED, SLICE = 500_000, 2000
+#: Pieces of text whose ids a worker remembers, and bytes of texts that are encoded at once.
+REMEMBERED, SLICE = 1_000_000, 8 << 20
 #: White space next to white space or at an end, and any beyond space and line feed.
 _UNEVEN = r"\s\s|^\s|\s$|[\t\r\f\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _SPACE = "\u0120"
@@ -38,7 +38,8 @@ class Encoder:
 
     Such a tokenizer starts a new word at a single space, so a text has the ids of its
     pieces, cut before the spaces. Texts with other white space than single spaces and line
-    feeds are encoded in one piece.
+    feeds are encoded in one piece. Known pieces are kept as one Arrow array with their ids
+    behind each other, some 25 bytes for each.
     """
 
     def __init__(self, definition: str):
@@ -46,76 +47,104 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for word, i in vocabulary.items() if word.startswith(_SPACE)]] = True
-        self.marks = dict(zip(",.", self._whole([",", "."])))
-        self.known: dict[str, bytes] = {}
+        self.comma, self.stop = (self._whole([mark])[0][0] for mark in ",.")
+        self._forget()
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _forget(self) -> None:
+        self.known, self.sizes, self.bank = pa.array([], pa.large_string()), np.empty(0, np.int32), np.empty(0, self.dtype)
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of ``" " + piece`` for each piece, encoded in long texts.
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Remember the ids of ``" " + piece`` for each piece, encoded in long texts."""
+        names = pieces.to_numpy(zero_copy_only=False).tolist()
+        banks, sizes = [self.bank], [self.sizes]
+        for first in range(0, len(names), 2000):
+            ids = self._whole([" " + " ".join(names[first : first + 2000])])[0]
+            banks.append(ids)
+            sizes.append(np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids)).astype(np.int32))
+        self.known, self.bank, self.sizes = pa.concat_arrays([self.known, pieces]), np.concatenate(banks), np.concatenate(sizes)
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has.
 
         A comma or full stop behind a letter is a token of its own, so only what stands
-        before it is encoded.
+        before it is looked up.
         """
-        marked = [p for p in pieces if p[-1:] in self.marks and p[-2:-1].isalpha()]
-        plain = list({*pieces, *(p[:-1] for p in marked)}.difference(marked, self.known))
-        new = {}
-        for first in range(0, len(plain), 2000):
-            part = plain[first : first + 2000]
-            data = self._whole([" " + " ".join(part)])[0]
-            starts = (np.flatnonzero(self.opens_word[np.frombuffer(data, self.dtype)]) * self.dtype.itemsize).tolist()
-            new.update(zip(part, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
-        for p in marked:
-            new[p] = (new.get(p[:-1]) or self.known[p[:-1]]) + self.marks[p[-1]]
-        return new
+        marked = pc.match_substring_regex(pieces, r"\p{L}[,.]$")
+        words = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces)
+        at = pc.index_in(words, self.known)
+        if at.null_count:
+            missing = words.filter(at.is_null())
+            fresh, before = missing.unique(), len(self.known)
+            self._learn(fresh)
+            unknown = at.is_null().to_numpy(False)
+            at = at.fill_null(0).to_numpy().astype(np.int64)
+            at[unknown] = before + pc.index_in(missing, fresh).to_numpy()
+        else:
+            at = at.to_numpy()
+        starts, marked = np.cumsum(self.sizes, dtype=np.int64) - self.sizes, marked.to_numpy(False)
+        sizes = self.sizes[at] + marked
+        # One id too many is taken for each mark, and then replaced by it.
+        ids = np.append(self.bank, self.comma)[places(starts[at], starts[at] + sizes)]
+        last = np.cumsum(sizes)[marked] - 1
+        ids[last] = np.where(pc.ends_with(pieces, ",").to_numpy(False)[marked], self.comma, self.stop)
+        return ids, sizes
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` behind each, and how many each has."""
-        uneven = pc.match_substring_regex(texts, _UNEVEN)
-        pieces = pc.split_pattern(pc.if_else(uneven, pa.scalar("", texts.type), texts), " ")
+        whole = pc.match_substring_regex(texts, _UNEVEN)
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        pieces = pc.split_pattern(pc.if_else(whole, pa.scalar("", texts.type), texts), " ")
         first = pieces.offsets.to_numpy()[:-1]
         coded = pieces.values.dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        distinct = coded.dictionary.to_pylist()
-        found = list(map(self.known.get, distinct))
-        fresh = [p for p, x in zip(distinct, found) if x is None]
-        new = self._learn(fresh)
-        found = [new[p] if x is None else x for p, x in zip(distinct, found)]
-        if len(self.known) < REMEMBERED:
-            self.known.update(new)
+        ids, sizes = self._pieces(coded.dictionary)
         # The first piece has no space before it.
-        heads = [t if x else t.partition(" ")[0] for t, x in zip(texts.to_pylist(), uneven.to_pylist())]
-        codes[first] = len(found) + np.arange(len(heads))
-        found += self._whole(heads)
-        bank = np.frombuffer(b"".join(found), self.dtype)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
-        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
-        ends = np.cumsum(lengths)
-        place = np.repeat((starts - ends + lengths).astype(np.int32), lengths)
-        place += np.arange(ends[-1], dtype=np.int32)
-        ids = bank[place]
-        last = ends[np.r_[first[1:], len(codes)] - 1]
+        heads = pc.if_else(whole, texts, pc.list_element(pieces, 0)).to_pylist()
+        codes[first] = len(sizes) + np.arange(len(heads))
+        heads = self._whole(heads)
+        bank = np.concatenate([ids, *heads])
+        sizes = np.append(sizes, [len(h) for h in heads]).astype(np.int64)
+        lengths = sizes[codes]
+        starts = (np.cumsum(sizes) - sizes)[codes]
+        ids = bank[places(starts, starts + lengths)]
+        last = np.cumsum(lengths)[np.r_[first[1:], len(codes)] - 1]
+        if len(self.known) > REMEMBERED:
+            self._forget()
         return np.insert(ids, last, end_id), np.diff(last, prepend=0) + 1
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids and texts of a batch in parts of about ``SLICE`` bytes; a longer text is one part."""
+    texts = text_column(batch.column("text"))
+    ends, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+        yield batch.column("id").slice(first, last - first), texts.slice(first, last - first)
+        first = last
+
+
 def _writer(definition, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoders.get(definition.value) or _encoders.setdefault(definition.value, Encoder(definition.value))
         index, tokens = [np.empty((0, 2), "<i8")], 0
         for batch in batches:
-            for first in range(0, batch.num_rows, SLICE):
-                part = batch.slice(first, SLICE)
-                ids, counts = encode(text_column(part.column("text")), end_id)
-                names = part.column("id").fill_null(NO_ID).to_numpy()
+            for names, texts in _slices(batch):
+                ids, counts = encode(texts, end_id)
+                names = names.fill_null(NO_ID).to_numpy()
                 index.append(np.column_stack([names, tokens + np.cumsum(counts) - counts]))
                 tokens += len(ids)
                 yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], ["data"])
+                pa.default_memory_pool().release_unused()
         index = np.concatenate(index)
         if len(index):
             footer = np.r_[index.ravel(), encode.dtype.itemsize, len(index), tokens].astype("<i8")
@@ -128,9 +157,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode every text and write shards in ascending order of the integer document id.
 
     Each document ends with ``end_id``, which must be below 256 so that shards can be
-    written as they are. Strings of special tokens in a text are ordinary text. Null texts
-    count as empty; null ids come first. Other columns are ignored. The number of shards
-    follows ``spark.sql.shuffle.partitions``, and no shard is gathered in memory.
+    written as they are. Special tokens written out in a text get their own ids, as the
+    tokenizer does it. Null texts count as empty; null ids come first. Rows repeated with
+    their id are all written. Other columns are ignored. The number of shards follows
+    ``spark.sql.shuffle.partitions``, and no shard is gathered in memory; a very long text
+    is encoded in one piece.
     """
     if not 0 <= end_id < 256:
         raise ValueError("end_id must be below 256")
