@@ -124,7 +124,8 @@ def identify_language(docs: DataFrame, declared: Column, host: Column, suffix: C
     declarations, hosts and suffixes are values like others. Repeated rows are judged alike.
     """
     languages, table = fit_text_model(docs, declared, text_col, sample)
-    score = F.arrow_udf(_evidence(docs.sparkSession.sparkContext.broadcast(table)), "array<double>")
+    # Declared nondeterministic, or Spark would score each text again for every filter on the result.
+    score = F.arrow_udf(_evidence(docs.sparkSession.sparkContext.broadcast(table)), "array<double>").asNondeterministic()
     n = len(languages)
     rows = docs.select(F.struct("*").alias("doc"), declared.cast("string").alias("declared"), host.cast("string").alias("host"),
                        suffix.cast("string").alias("suffix"), score(F.col(text_col)).alias("scores"))
