@@ -20,6 +20,7 @@ from tessera.functions.time import month_key, parse_date, parse_datetime
 from tessera.operators import evaluation, profile, sensors, tables, text
 from tessera.plans.reports import report
 from tessera.session import bounded_broadcast, run_dir
+from tessera.sources.catalog import register_external
 from tessera.sources.files import read_table, save_table
 
 TAGS_MAX_ROWS = 100_000
@@ -87,6 +88,48 @@ def write_reading_store(spark: SparkSession, data_dir: str, out_dir: str, curren
             "readings": save_table(clean, f"{out_dir}/readings")}
 
 
+#: How text fields are kept whole: quoted, with quotes doubled, white space left alone and a zero character for NULL.
+_WHOLE_TEXT = {"quote": '"', "escape": '"', "quoteAll": "true", "emptyValue": "", "nullValue": "\0", "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+#: Format, options and columns of the raw well files, each in a folder of its name.
+WELL_FILES = {
+    "sensor_readings": ("json", _MICROSECONDS, "well_id bigint, tag_id int, record_time string, value double, loaded_at timestamp_ntz"),
+    "tag_map": ("json", {}, "sensor_name string, tag_id bigint"),
+    "maint_costs": ("csv", {"sep": ",", **_WHOLE_TEXT}, "well_id bigint, maint_date string, cost int"),
+    "maint_notes": ("csv", {"sep": "|", **_WHOLE_TEXT}, "well_id bigint, maint_date string, note string, duration int"),
+}
+
+
+def well_history(readings: DataFrame, tags: DataFrame, notes: DataFrame, costs: DataFrame) -> DataFrame:
+    """One row per well and day with a valid reading, a note or a cost.
+
+    Notes and costs whose date does not parse drop out; repeated ones all count. Sums are
+    NULL where there is nothing to add up.
+    """
+    key = ["well_id", "day"]
+    good, _ = sensors.validate_readings(readings, bounded_broadcast(tags, TAGS_MAX_ROWS))
+    read = sensors.latest_readings(good).groupBy("well_id", F.to_date("record_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_if(F.col("value") == 0).alias("n_zero"))
+    dated = lambda df: df.withColumn("day", parse_date(F.col("maint_date"))).filter("day IS NOT NULL").groupBy(*key)
+    noted = dated(notes).agg(F.array_sort(F.collect_list("note")).alias("notes"), F.sum("duration").alias("total_duration"))
+    billed = dated(costs).agg(F.sum("cost").alias("total_cost"))
+    return read.join(noted, key, "full").join(billed, key, "full").select(
+        *key, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_readings", "n_zero")],
+        F.coalesce("notes", F.array().cast("array<string>")).alias("notes"), "total_duration", "total_cost")
+
+
+def import_well_history(spark: SparkSession, folder: str, database: str, out_dir: str) -> DataFrame:
+    """Register the raw files in ``folder`` as tables of ``database`` and store the daily history.
+
+    The files stay where they are; the tables can be queried, and dropping them leaves the files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    tables_ = {name: register_external(spark, f"{database}.{name}", f"{folder}/{name}", kind, columns, options) for name, (kind, options, columns) in WELL_FILES.items()}
+    history = well_history(tables_["sensor_readings"], tables_["tag_map"], tables_["maint_notes"], tables_["maint_costs"])
+    report("well_history_import", database=database, folder=out_dir)
+    return spark.read.parquet(save_table(history, f"{out_dir}/well_history"))
+
+
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected readings per well and reason (unparseable time, unknown tag, or both)."""
     _, bad = load_readings(spark, data_dir)
@@ -525,3 +568,13 @@ WITH r AS (
 SELECT well_id, CASE WHEN NOT time_ok AND NOT tag_ok THEN 'bad_time_and_tag' WHEN NOT time_ok THEN 'bad_time'
                      ELSE 'unknown_tag' END AS reason, count(*) AS n
 FROM r WHERE NOT (time_ok AND tag_ok) GROUP BY ALL"""
+
+# Daily history of each well.
+WELL_HISTORY_SQL = f"""WITH {_VALID},
+r AS (SELECT well_id, CAST(record_time AS DATE) AS day, count(*) AS n_readings, count(*) FILTER (WHERE value = 0) AS n_zero FROM latest GROUP BY ALL),
+n AS (SELECT well_id, CAST(try_strptime(maint_date, '%Y-%m-%d') AS DATE) AS day, list_sort(list(note)) AS notes, CAST(sum(duration) AS BIGINT) AS total_duration
+      FROM maint_notes GROUP BY ALL HAVING day IS NOT NULL),
+c AS (SELECT well_id, CAST(try_strptime(maint_date, '%Y-%m-%d') AS DATE) AS day, CAST(sum(cost) AS BIGINT) AS total_cost
+      FROM maint_costs GROUP BY ALL HAVING day IS NOT NULL)
+SELECT well_id, day, coalesce(n_readings, 0) AS n_readings, coalesce(n_zero, 0) AS n_zero, coalesce(notes, []) AS notes, total_duration, total_cost
+FROM r FULL JOIN n USING (well_id, day) FULL JOIN c USING (well_id, day)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _quote(name: str) -> str:
@@ -41,23 +42,19 @@ def unpublish(spark: SparkSession, database: str, views: tuple[str, ...] = ()) -
 
 
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                      schema: str | None = None, options: Mapping[str, str] = {},
+                      schema: T.StructType | str | None = None, options: Mapping[str, str] = {},
                       comments: Mapping[str, str] = {}) -> DataFrame:
-    """A catalog table over files that already exist (CSV with a header, Parquet...).
+    """A catalog table over files that already exist (delimited text, JSON lines, Parquet...).
 
-    ``schema`` is a DDL column list; ``comments`` attaches a comment to columns.
-    The data stay where they are: dropping the table leaves the files.
+    ``schema`` declares the columns, and ``comments`` attaches a comment to some of them.
+    The data stay where they are: dropping the table leaves the files. A table that exists
+    already is returned as it is.
     """
-    cols = ""
-    if schema:
-        parts = []
-        for col in schema.split(","):
-            col = col.strip()
-            col_name = col.split()[0]
-            note = comments.get(col_name)
-            parts.append(f"{col} COMMENT '{note}'" if note else col)
-        cols = "(" + ", ".join(parts) + ")"
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
-    opt_sql = f" OPTIONS ({opts})" if opts else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt}{opt_sql} LOCATION '{path}'")
+    if not spark.catalog.tableExists(name):
+        if isinstance(schema, str):
+            schema = spark.createDataFrame([], schema).schema
+        if schema is not None:
+            schema = T.StructType([T.StructField(f.name, f.dataType, f.nullable, f.metadata | ({"comment": comments[f.name]} if f.name in comments else {}))
+                                   for f in schema])
+        spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
     return spark.table(name)

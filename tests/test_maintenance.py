@@ -93,3 +93,28 @@ def test_tau_matches_all_pairs(spark):
     free = [sum(a[k] != b[k] for i, a in enumerate(rows) for b in rows[:i]) for k in (0, 1)]
     want = sum((m > 0) - (m < 0) for m in met) / (free[0] * free[1]) ** 0.5
     assert abs(m.kendall_tau_b(spark.createDataFrame(rows, "x double, y double")).first().tau_b - want) < 1e-12
+
+
+def test_raw_files_give_the_history_of_the_tables(spark, odd, scratch):
+    # Notes made up for this test, with everything that could break a line of text.
+    texts = ['a|b', 'say "no"', '"', '""', 'back\\', '\\|"\\"', " two\nlines\r\nthree\r", "\t é  ", "", ",", "'", "#x", "null", "\\N"]
+    tables = {name: spark.read.parquet(f"{odd}/{name}.parquet") for name in m.WELL_FILES}
+    made_up = spark.createDataFrame([(7, "2024-02-03", t, None if i % 2 else i) for i, t in enumerate(texts)], "well_id long, maint_date string, note string, duration int")
+    tables["maint_notes"] = tables["maint_notes"].union(made_up)
+    for name, (kind, options, _) in m.WELL_FILES.items():
+        tables[name].write.format(kind).options(**options).save(f"{scratch}/{name}")
+    found = m.import_well_history(spark, scratch, "raw_wells", scratch)
+    for name, table in tables.items():
+        stored = spark.table(f"raw_wells.{name}").select(table.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, table.collect())), name
+    expected = m.well_history(tables["sensor_readings"], tables["tag_map"], tables["maint_notes"], tables["maint_costs"])
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    day = found.filter("well_id = 7 AND day = DATE'2024-02-03'").first()
+    assert set(texts) <= set(day.notes) and day.notes == sorted(day.notes) and day.total_duration >= 42
+    spark.sql("DROP DATABASE raw_wells CASCADE")
+
+
+def test_well_history_matches_sql(spark, sf0001):
+    read = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
+    history = m.well_history(read("sensor_readings"), read("tag_map"), read("maint_notes"), read("maint_costs"))
+    assert_same_rows(history, sf0001, m.WELL_HISTORY_SQL)

@@ -36,8 +36,9 @@ def test_write_lines_and_upsert(spark, scratch):
 def test_register_external_and_annotate(spark, scratch):
     src = spark.createDataFrame([("s1", 1.5), ("s2", 2.5)], "sample string, x double")
     src.write.parquet(os.path.join(scratch, "ext"))
-    t = catalog.register_external(spark, "ext_samples", os.path.join(scratch, "ext"), schema="sample string, x double",
-                                  comments={"x": "a measure"})
+    t = catalog.register_external(spark, "ext_samples", os.path.join(scratch, "ext"), schema="sample string, x double, y decimal(10,2)",
+                                  comments={"x": "a well's measure, or 'none'"})
+    assert [r["comment"] for r in spark.sql("DESCRIBE ext_samples").collect()][1] == "a well's measure, or 'none'"
     assert t.count() == 2
     base = spark.createDataFrame([("s1",), ("s3",)], "sample string")
     ann = {r.sample: r.info for r in tables.annotate(base, t, ["sample"], "info").collect()}
