@@ -9,8 +9,10 @@ gathering any group in one task (``exact_quantiles``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -230,34 +232,63 @@ def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins))).cast("int")
 
 
-def correlation_pairs(df: DataFrame, cols: Sequence[str], a_col: str = "column_a", b_col: str = "column_b",
-                      pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """Pairwise-complete Pearson r for every unordered pair of ``cols``.
-
-    Each row is unfolded into one (pair, x, y) entry per pair where both
-    values are present, and one ``groupBy(pair)`` accumulates the co-moments;
-    the aggregate is combined partially on every partition, so only one
-    small state per pair and partition is shuffled. ``r`` is NULL when fewer
-    than two complete rows exist or either side is constant over them
-    (``corr`` would raise or give NaN there).
+_MOMENTS = ["n", "mx", "my", "xx", "yy", "xy", "lo_x", "hi_x", "lo_y", "hi_y"]
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of columns, count, means, centred sums and ranges over rows that have both."""
+    total = None
+    for batch in batches:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        there = ~np.isnan(x)
+        seen = there.astype(float)
+        n = seen.T @ seen
+        some = np.maximum(n, 1)
+        centre = np.where(there, x, 0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+        d = np.where(there, x - centre, 0)
+        sums = d.T @ seen
+        xx = (d * d).T @ seen - sums * sums / some
+        xy = d.T @ d - sums * sums.T / some
+        lo, hi = (np.column_stack([edge(np.where(there & there[:, [j]], x, empty), axis=0) for j in range(x.shape[1])])
+                  for edge, empty in ((np.min, np.inf), (np.max, -np.inf)))
+        new = n, centre[:, None] + sums / some, xx, xy, lo, hi
+        if total is None:
+            total = new
+            continue
+        n, mean, xx, xy, lo, hi = total
+        both = np.maximum(n + new[0], 1)
+        off, weight = new[1] - mean, n * new[0] / both
+        total = (n + new[0], mean + off * new[0] / both, xx + new[2] + off * off * weight, xy + new[3] + off * off.T * weight,
+                 np.minimum(lo, new[4]), np.maximum(hi, new[5]))
+    if total is not None:
+        n, mean, xx, xy, lo, hi = total
+        i, j = np.triu_indices(len(n), 1)
+        columns = [i, j, n[i, j], mean[i, j], mean[j, i], xx[i, j], xx[j, i], xy[i, j], lo[i, j], hi[i, j], lo[j, i], hi[j, i]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "j", *_MOMENTS])
+
+
+def correlation_pairs(df: DataFrame, cols: Sequence[str], a_col: str = "column_a", b_col: str = "column_b") -> DataFrame:
+    """Pairwise-complete Pearson r for every unordered pair of ``cols``, in their order.
+
+    Each partition is a matrix with gaps, and the sums of all pairs are products of such
+    matrices; one row per pair and partition leaves it. ``r`` is NULL when fewer than two
+    complete rows exist or either side is constant over them. NaN counts as missing.
     """
-    if pairs is None:
-        pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    entries = F.array(*[
-        F.struct(F.lit(a).alias(a_col), F.lit(b).alias(b_col), F.col(a).cast("double").alias("x"),
-                 F.col(b).cast("double").alias("y")) for a, b in pairs])
-    long = df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy(a_col, b_col).agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"),
-        F.regr_syy("y", "x").alias("_syy"))
-    r = F.when((F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
-               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))))
-    found = agg.select(a_col, b_col, F.col("n").cast("long").alias("n"), r.alias("r"))
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = values.mapInArrow(_pair_moments, "i long, j long, " + ", ".join(f"{c} double" for c in _MOMENTS)).filter("n > 0")
+    # One row per pair and partition: the parts are joined around the mean of the whole pair.
+    pair = Window.partitionBy("i", "j")
+    mean = lambda m: F.sum(F.col("n") * F.col(m)).over(pair) / F.sum("n").over(pair)
+    parts = parts.withColumns({"dx": F.col("mx") - mean("mx"), "dy": F.col("my") - mean("my")})
+    joined = lambda s, u, v: F.sum(F.col(s) + F.col("n") * F.col(u) * F.col(v)).alias(s)
+    found = parts.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), joined("xx", "dx", "dx"), joined("yy", "dy", "dy"), joined("xy", "dx", "dy"),
+        ((F.max("hi_x") > F.min("lo_x")) & (F.max("hi_y") > F.min("lo_y"))).alias("varies"))
+    r = F.when(F.col("varies"), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("xy"), F.sqrt(F.col("xx") * F.col("yy"))))))
     # Pairs never complete on any row still get a row, with n = 0.
-    spark = df.sparkSession
-    every = spark.createDataFrame(list(pairs), f"{a_col} string, {b_col} string")
-    return every.join(found, [a_col, b_col], "left").select(
-        a_col, b_col, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r")
+    pairs = [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
+    every = df.sparkSession.createDataFrame(pairs, f"i long, j long, `{a_col}` string, `{b_col}` string")
+    return every.join(found, ["i", "j"], "left").select(a_col, b_col, F.coalesce("n", F.lit(0)).cast("long").alias("n"), r.alias("r"))
 
 
 def prune_correlated(corr: DataFrame, cols: Sequence[str], threshold: float = 0.95,

@@ -180,8 +180,7 @@ def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     d = daily_sensor_means(spark, data_dir).cache()
     names = sorted(r[0] for r in d.select("sensor_name").distinct().collect())
     wide = d.groupBy("well_id", "day").pivot("sensor_name", names).agg(F.first("value"))
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    return profile.correlation_pairs(wide, names, "sensor_a", "sensor_b", pairs)
+    return profile.correlation_pairs(wide, names, "sensor_a", "sensor_b")
 
 
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,26 @@ def test_permuted_column_keeps_its_values(spark):
     df = spark.range(1000).selectExpr("id", "id AS x")
     out = evaluation.permute_column(df, "x", 3, ["id"], 1000, block=300).collect()
     assert sorted(r.x for r in out) == list(range(1000)) and sum(r.x == r.id for r in out) < 20
+
+
+def test_correlations_with_gaps_and_constants(spark):
+    # Made-up columns far from zero: one constant where another is present, one never beside another.
+    import numpy as np
+    pick = np.random.default_rng(4)
+    x = pick.normal(1e6, 1, (500, 5))
+    x[:, 1] += x[:, 0]
+    x[pick.random(x.shape) < 0.3] = np.nan
+    x[:, 3] = np.where(np.isnan(x[:, 2]), x[:, 3], 0.1)
+    x[:250, 4], x[250:, 0] = np.nan, np.nan
+    names = list("abcde")
+    rows = [[None if np.isnan(v) else float(v) for v in r] for r in x]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names)).repartition(7)
+    found = {(r.column_a, r.column_b): (r.n, r.r) for r in profile.correlation_pairs(df, names).collect()}
+    assert len(found) == 10
+    for i, a in enumerate(names):
+        for j in range(i + 1, 5):
+            both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+            n, r = found[a, names[j]]
+            constant = both.sum() < 2 or np.ptp(x[both, i]) == 0 or np.ptp(x[both, j]) == 0
+            assert n == both.sum() and (r is None if constant else abs(r - np.corrcoef(x[both, i], x[both, j])[0, 1]) < 1e-7)
+    assert found["c", "d"][1] is None and found["a", "e"] == (0, None)
