@@ -18,11 +18,13 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for materialised results and checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset the
-    session's warehouse folder is used, which is shared storage on a cluster.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session may leave
+    that unset; its warehouse folder is used then.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera"
     return root.rstrip("/")
 
