@@ -77,12 +77,16 @@ def term_counts(df: DataFrame, terms: str, term_col: str = "term") -> DataFrame:
                                          F.count(F.lit(1)).alias("n_notes"))
 
 
+def bare(token: Column) -> Column:
+    """A token without leading and trailing characters that are neither letters nor digits."""
+    return F.regexp_replace(token, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+
+
 def corpus_words(text: Column) -> Column:
     """Lower-cased words split on white space, stripped of leading and trailing
     characters that are neither letters nor digits, empty ones dropped."""
     words = F.split(F.lower(text), SPACES)
-    stripped = F.transform(words, lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
-    return F.filter(stripped, lambda w: w != "")
+    return F.filter(F.transform(words, bare), lambda w: w != "")
 
 
 def token_rows(df: DataFrame, id_col: str, text: str) -> DataFrame:

@@ -48,10 +48,13 @@ SUFFIXES = [("ing", "VBG"), ("ed", "VBD"), ("ly", "RB"), ("ous", "JJ"), ("ful",
 
 def count_words(docs: DataFrame, text_col: str, stop_words: list[str] = STOP_WORDS, min_count: int = MIN_COUNT,
                 top: int = TOP) -> DataFrame:
-    """Ranked corpus word counts: words at or above ``min_count``, the first ``top`` by count then word."""
-    words = docs.select(F.explode(text.corpus_words(F.col(text_col))).alias("word"))
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    counts = words.filter(~F.array_contains(stop, F.col("word"))).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Ranked corpus word counts: words at or above ``min_count``, the first ``top`` by count then word.
+
+    Tokens are counted as they stand, and only the distinct ones are stripped of punctuation.
+    """
+    tokens = docs.select(F.explode(F.split(F.lower(text_col), text.SPACES)).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    words = tokens.select(text.bare(F.col("token")).alias("word"), "n").filter((F.col("word") != "") & ~F.col("word").isin(stop_words))
+    counts = words.groupBy("word").agg(F.sum("n").alias("n"))
     kept = counts.filter(F.col("n") >= min_count)
     return top_k(kept, [F.col("n").desc(), F.col("word")], top).select("rank", "word", "n")
 
