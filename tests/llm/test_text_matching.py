@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.copies import exact_copies
-from tessera.llm.licenses import scan_licenses
+from tessera.llm.licenses import LEAST_SHARE, scan_licenses
 from tessera.llm.near_copies import _turns, band_keys, band_shape, drop_near_copies, near_copies
 from tessera.llm.overlap import benchmark_matches, decontaminate, words_covered
 from tessera.llm.repeats import remove_repeats
@@ -147,6 +148,33 @@ def test_licenses(spark):
     assert labels == {0: [("mit", 3)], 1: [("cc-by", 2), ("cc-by-nc", 2)], 2: [("reserved", 1), ("reserved", 5)], 3: [], 4: [], 5: []}
 
 
+def test_base_notices_equal_brute_force(spark, docs):
+    # Texts made up for this test: every phrase at edges, in runs, cut short and across rows.
+    parts = ["cc by", "CC-BY-NC", "general public license", "lesser General Public License", "all rights reserved", "all rights", "license", "x", "é", "by cc"]
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(300)] + [t for _, t in ROWS]
+    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    expected = []
+    for i, text in enumerate(texts):
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+        expected.append((i, len(w), sorted((at, label) for label, p in phrases.items() for at in range(len(w)) if w[at : at + len(p)] == p)))
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, sorted((p.word, p.label) for p in r.places if p.base)) for r in found) == expected
+
+
+def test_edited_notices(spark):
+    """Words added, left out or changed around the phrase lower the share, but the notice is found."""
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to every person or firm obtaining one copy of this software and all associated files, to deal in it without any restriction",
+        "Permission is hereby granted, free of charge, for visitors to park here",
+        "Permission is granted, free of charge, to any person obtaining a copy of this software",
+    ]
+    found = {r.doc_id: r.places for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    shares = [[p.share for p in found[i]] for i in range(4)]
+    assert shares[3] == [] and shares[0][0] > shares[1][0] >= LEAST_SHARE > shares[2][0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (exact_copies, near_copies, remove_repeats, scan_licenses):
