@@ -1,93 +1,188 @@
-"""Exact k nearest neighbours among vectors of the same group, without forming all pairs.
-
-Each vector is projected on the unit diagonal (p = sum / sqrt(dim)); two
-vectors can be no closer than their projections are apart. Vectors are put
-in fixed-width buckets of p, and each one is compared only with its own and
-the two neighbouring buckets. A result is final when its k-th distance is
-smaller than the distance from its projection to the edge of the band it
-searched, since nothing outside the band can be that close; the few other
-vectors search again with four times wider buckets, and what is still open
-after the last round is compared with its whole group. Intermediate
-sets are checkpointed to the shared folder, which keeps plans small and
-lets a lost executor recompute only the current round.
-
-Exact ties are handled without pairs: vectors that are equal are grouped,
-and a large group of equal vectors contributes only its k + 1 first
-members (by id) as candidates, which is all any query can ever select.
+"""Exact k nearest neighbours among vectors of the same group, without comparing all pairs.
+
+A metric index: each group has a few pivots, and each vector keeps its distance to all of
+them. Vectors with the same nearest pivots lie close together, so the vectors are sorted by
+these, and each stretch of the order is halved along its widest spread until compact blocks
+of limited size are left, however large a group or a cell is. The neighbours that a vector
+finds in its own stretch bound the distance of its k-th neighbour. By the triangle inequality, two vectors are at least as far apart as
+their distances to any pivot differ. That rules out most pairs of blocks, and most vectors
+of the pairs that remain; what is left is compared as matrix products.
+
+Equal vectors need no pairs: a group of more than k equal vectors answers its own members,
+and only its first k + 1 members (by id) are candidates for others, which is all that any
+vector can select.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
-TARGET_PER_BUCKET = 32
-ROUNDS = 3
-WIDEN = 4.0
-
-
-def _sq_distance(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-                       lambda acc, v: acc + v)
+PIVOTS = 16
+#: Nearest pivots that vectors are sorted by.
+NEAREST = 3
+BLOCK = 256
+#: Vectors of a part of the order among which each looks for its first bound.
+CLOSE_BY = 2048
+ROWS_PER_TASK = 10_000
+#: Allowance for rounding in matrix products, relative to the squared lengths of the vectors.
+ROUNDING = 1e-10
+
+
+def _distance(a: Column, b: Column) -> Column:
+    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x))
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of all rows of a and b, and by how much each row's may be off."""
+    of_a, of_b = (a * a).sum(1), (b * b).sum(1)
+    return of_a[:, None] + of_b - 2 * (a @ b.T), ROUNDING * (of_a + of_b.max(initial=0.0))
+
+
+def _block_maker(k: int, schema: pa.Schema) -> Callable:
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups = batch.column("g")
+            changes = np.flatnonzero(pc.not_equal(groups[1:], groups[:-1]).to_numpy(zero_copy_only=False)) + 1
+            rows = []
+            for start, end in zip([0, *changes], [*changes, batch.num_rows]):
+                rows += _blocks_of(batch.slice(start, end - start), k)
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    return make
+
+
+def _halves(values: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """The rows in parts of at most ``size``, each halved along the column that differs most."""
+    if len(rows) <= size:
+        return [rows]
+    widest = values[rows, np.argmax(np.var(values[rows], axis=0))]
+    order = rows[np.argsort(widest, kind="stable")]
+    return _halves(values, order[: len(rows) // 2], size) + _halves(values, order[len(rows) // 2 :], size)
+
+
+def _blocks_of(part: pa.RecordBatch, k: int) -> list[dict]:
+    """Blocks of neighbouring rows of one group, with a bound on each row's k-th distance."""
+    n = part.num_rows
+    vectors = part.column("v").flatten().to_numpy().reshape(n, -1)
+    to_pivots = part.column("to_pivots").flatten().to_numpy().reshape(n, -1)
+    asks = part.column("asks").to_numpy(zero_copy_only=False)
+    blocks = []
+    for near in _halves(to_pivots, np.arange(n), CLOSE_BY):
+        reach = np.full(n, np.inf)
+        if len(near) > k:
+            squared, off = _squared_distances(vectors[near], vectors[near])
+            np.fill_diagonal(squared, np.inf)
+            reach[near] = np.sqrt(np.maximum(np.partition(squared, k - 1, axis=1)[:, k - 1], 0.0) + off)
+        reach[~asks] = -1.0
+        # Rows that must search far get blocks of their own, so that they don't widen the search of others.
+        far = reach[near] > 2 * np.median(reach[near])
+        parts = [rows for part in (near[~far], near[far]) if len(part) for rows in _halves(to_pivots, part, BLOCK)]
+        for rows in parts:
+            blocks.append({
+                "g": part.column("g")[0].as_py(), "ids": part.column("id").take(pa.array(rows)).to_pylist(), "vectors": vectors[rows].tobytes(),
+                "to_pivots": to_pivots[rows].tobytes(), "reaches": reach[rows].tobytes(), "reach": float(reach[rows].max()),
+                "low": to_pivots[rows].min(0).tolist(), "high": to_pivots[rows].max(0).tolist()})
+    return blocks
+
+
+def index_blocks(members: DataFrame, k: int) -> DataFrame:
+    """The index over ``(g, id, v, asks)``: one row per block. Rows that don't ask are only candidates."""
+    first = Window.partitionBy("g").orderBy(F.xxhash64("id"), "id")
+    pivots = (members.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= PIVOTS)
+              .groupBy("g").agg(F.collect_list("v").alias("pivots")))
+    placed = members.join(pivots, "g").withColumn("to_pivots", F.transform("pivots", lambda p: _distance(F.col("v"), p))).drop("pivots")
+    ranked = F.array_sort(F.transform("to_pivots", lambda d, i: F.struct(d.alias("d"), i.alias("i"))))
+    placed = placed.withColumns({"near": F.transform(F.slice(ranked, 1, NEAREST), lambda s: s["i"]), "d": F.array_min("to_pivots")})
+    order = ["g", "near", "d", "id"]
+    tasks = -(-members.count() // ROWS_PER_TASK) or 1
+    group, name = (members.schema[c].dataType.simpleString() for c in ("g", "id"))
+    empty = members.sparkSession.createDataFrame([], f"g {group}, ids array<{name}>, vectors binary, to_pivots binary, reaches binary, "
+                                                     "reach double, low array<double>, high array<double>")
+    blocks = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("g", "id", "v", "asks", "to_pivots").mapInArrow(
+        _block_maker(k, empty.toArrow().schema), empty.schema)
+    return cut_lineage(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def near_blocks(blocks: DataFrame) -> DataFrame:
+    """Pairs of blocks ``(block, other_block)`` of a group that the triangle inequality leaves open."""
+    a = blocks.filter("reach >= 0").select("g", "block", "reach", "low", "high")
+    b = blocks.select("g", F.col("block").alias("other_block"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    gap = lambda low, high: F.array_max(F.zip_with(low, high, lambda x, y: x - y))
+    return a.join(b, "g").filter(F.greatest(gap("low", "other_high"), gap("other_low", "high")) <= F.col("reach")).select("block", "other_block")
+
+
+def asking_rows(to_pivots: np.ndarray, reach: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Rows that may have a near neighbour in a block whose distances to the pivots lie between low and high."""
+    return np.flatnonzero(np.maximum(low - to_pivots, to_pivots - high).max(1) <= reach)
+
+
+def _comparer(k: int, schema: pa.Schema) -> Callable:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                pair = {name: batch.column(name)[row] for name in batch.schema.names}
+                read = lambda name, n: np.frombuffer(pair[name].as_buffer(), np.float64).reshape(n, -1)
+                ids, others = pair["ids"].values, pair["other_ids"].values
+                vectors, candidates = read("vectors", len(ids)), read("other_vectors", len(others))
+                to_pivots, reach = read("to_pivots", len(ids)), read("reaches", len(ids))[:, 0]
+                low, high = (pair[name].values.to_numpy() for name in ("other_low", "other_high"))
+                asking = asking_rows(to_pivots, reach, low, high)
+                squared, off = _squared_distances(vectors[asking], candidates)
+                if pair["block"] == pair["other_block"]:
+                    squared[np.arange(len(asking)), asking] = np.inf
+                limit = reach[asking] ** 2
+                if len(others) > k:
+                    limit = np.minimum(limit, np.partition(squared, k - 1, axis=1)[:, k - 1])
+                i, j = np.nonzero((squared <= (limit + 2 * off)[:, None]) & (squared < np.inf))
+                i = asking[i]
+                exact = np.zeros(len(i))
+                for x, y in zip(vectors.T, candidates.T):
+                    exact += (x[i] - y[j]) ** 2
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([pair["g"].as_py()] * len(i), schema.field("g").type), ids.take(pa.array(i)), others.take(pa.array(j)), pa.array(exact)],
+                    schema=schema)
+
+    return compare
 
 
 def nearest_neighbours(points: DataFrame, group: str, id_col: str, vec: str, k: int = 5) -> DataFrame:
     """For each (group, id): the ``k`` other ids of the group with the smallest Euclidean
     distance, ties by id. Returns ``(group, id, rank, other, sq_distance)``.
+
+    Ids are unique within a group, whose vectors are finite and equally long.
     """
     pts = points.select(F.col(group).alias("g"), F.col(id_col).alias("id"), F.col(vec).alias("v"))
-    pts = pts.withColumn("p", F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x) / F.sqrt(F.size("v")))
 
-    # Equal vectors: a group of more than k equal vectors answers its own members at distance 0.
-    # Its size comes from a partial aggregate and its first k + 1 ids from a group-limited
-    # window, so a group holding a large share of all rows never sits in one task.
-    sizes = pts.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_n_eq"))
+    # The number of equal vectors comes from a partial aggregate and their first k + 1 ids from a
+    # group-limited window, so vectors shared by a large part of all rows never sit in one task.
+    sizes = pts.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n_equal"))
     pts = cut_lineage(pts.join(sizes, ["g", "v"]))
-    eq = Window.partitionBy("g", "v").orderBy("id")
-    heads = pts.filter(F.col("_n_eq") > k).withColumn("_eq_rank", F.row_number().over(eq)).filter(
-        F.col("_eq_rank") <= k + 1).select("g", "v", "id", "p")
-    tied = pts.filter(F.col("_n_eq") > k).select("g", "v", "id").join(
-        heads.select("g", "v", F.col("id").alias("other")), ["g", "v"]).filter(F.col("id") != F.col("other"))
-    tied = _top_k(tied.withColumn("sq_distance", F.lit(0.0)), k)
-
-    # Candidates: every vector of a small equal group, and the first k + 1 of each large one.
-    cand = pts.filter(F.col("_n_eq") <= k).select("g", "v", "id", "p").unionByName(heads)
-    cand = cut_lineage(cand.select("g", F.col("id").alias("other"), F.col("v").alias("ov"), F.col("p").alias("op")))
-    stats = cand.groupBy("g").agg(F.count(F.lit(1)).alias("_n"), (F.max("op") - F.min("op")).alias("_range"))
-    width = F.when(F.col("_range") > 0, F.col("_range") * TARGET_PER_BUCKET / F.col("_n")).otherwise(F.lit(1.0))
-    widths = stats.select("g", width.alias("_w"))
-    open_q = pts.filter(F.col("_n_eq") <= k).select("g", "id", "v", "p").join(widths, "g")
-    cand = cut_lineage(cand.join(widths, "g"))
-
-    done = []
-    for r in range(ROUNDS):
-        scale = WIDEN ** r
-        q = open_q.withColumns({"_wr": F.col("_w") * scale})
-        q = q.withColumn("_b", F.floor(F.col("p") / F.col("_wr")))
-        probe = q.withColumn("_nb", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)))
-        c = cand.withColumn("_nb", F.floor(F.col("op") / (F.col("_w") * scale)))
-        pairs = probe.join(c.drop("_w"), ["g", "_nb"]).filter(F.col("id") != F.col("other"))
-        pairs = pairs.withColumn("sq_distance", _sq_distance("v", "ov"))
-        best = cut_lineage(_top_k(pairs.select("g", "id", "other", "sq_distance", "p", "_b", "_wr"), k))
-        margin = F.least(F.col("p") - (F.col("_b") - 1) * F.col("_wr"), (F.col("_b") + 2) * F.col("_wr") - F.col("p"))
-        summary = best.groupBy("g", "id").agg(F.count(F.lit(1)).alias("_cnt"), F.max("sq_distance").alias("_d5"),
-                                              F.first(margin).alias("_m"))
-        ok = summary.filter((F.col("_cnt") >= k) & (F.sqrt(F.col("_d5")) < F.col("_m"))).select("g", "id")
-        ok = cut_lineage(ok)
-        done.append(best.join(ok, ["g", "id"], "left_semi").select("g", "id", "rank", "other", "sq_distance"))
-        open_q = cut_lineage(open_q.join(ok, ["g", "id"], "left_anti"))
-
-    # Whatever is still open is compared with its whole group.
-    pairs = open_q.join(cand.drop("_w"), "g").filter(F.col("id") != F.col("other"))
-    pairs = pairs.withColumn("sq_distance", _sq_distance("v", "ov"))
-    done.append(_top_k(pairs.select("g", "id", "other", "sq_distance"), k).select("g", "id", "rank", "other", "sq_distance"))
-
-    out = tied.select("g", "id", "rank", "other", "sq_distance")
-    for part in done:
-        out = out.unionByName(part)
-    return out.withColumnsRenamed({"g": group, "id": id_col})
+    equal = Window.partitionBy("g", "v").orderBy("id")
+    heads = pts.filter(F.col("n_equal") > k).withColumn("n", F.row_number().over(equal)).filter(F.col("n") <= k + 1)
+    tied = pts.filter(F.col("n_equal") > k).join(heads.select("g", "v", F.col("id").alias("other")), ["g", "v"]).filter(F.col("id") != F.col("other"))
+
+    members = pts.filter(F.col("n_equal") <= k).select("g", "id", "v", F.lit(True).alias("asks")).unionByName(
+        heads.select("g", "id", "v", F.lit(False).alias("asks")))
+    blocks = index_blocks(members, k)
+    others = blocks.select(F.col("block").alias("other_block"), F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"),
+                           F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    # Few bytes stand for much work here, so the number of tasks is set and not left to the planner.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = near_blocks(blocks).repartition(tasks, "block", "other_block").join(blocks.drop("reach", "low", "high"), "block").join(others, "other_block")
+    found = pts.select("g", "id", F.col("id").alias("other"), F.lit(0.0).alias("sq_distance")).limit(0)
+    compared = pairs.mapInArrow(_comparer(k, found.toArrow().schema), found.schema)
+    ranked = _top_k(compared.unionByName(tied.select("g", "id", "other", F.lit(0.0).alias("sq_distance"))), k)
+    return ranked.select(F.col("g").alias(group), F.col("id").alias(id_col), "rank", "other", "sq_distance")
 
 
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:

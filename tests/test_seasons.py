@@ -75,6 +75,31 @@ def test_nearest_neighbours_with_large_tie_group(spark):
             assert got[(pid, rank)] == (oid, round(d, 9))
 
 
+def test_one_large_group_needs_few_comparisons(spark):
+    """20,000 made-up vectors around 200 centres: exact neighbours from a small part of all pairs."""
+    import numpy as np
+    from pyspark.sql import functions as F
+    from tessera.operators import similarity
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(200, 12))[draw.integers(0, 200, 20_000)] * 10 + draw.normal(size=(20_000, 12))
+    df = spark.createDataFrame([("g", i, v) for i, v in enumerate(vectors.tolist())], "grp string, id long, v array<double>").cache()
+    found = {}
+    for r in similarity.nearest_neighbours(df, "grp", "id", "v", 5).filter("id % 200 = 0").collect():
+        found.setdefault(r.id, {})[r.rank] = r.other
+    for i in range(0, 20_000, 200):
+        distance = ((vectors - vectors[i]) ** 2).sum(1)
+        distance[i] = np.inf
+        assert [found[i][rank] for rank in range(1, 6)] == np.argsort(distance)[:5].tolist()
+    blocks = similarity.index_blocks(df.select(F.col("grp").alias("g"), "id", "v", F.lit(True).alias("asks")), 5)
+    assert similarity.near_blocks(blocks).count() < 0.7 * blocks.count() ** 2
+    rows, compared = blocks.collect(), 0
+    for a in rows:
+        to_pivots, reach = np.frombuffer(a.to_pivots).reshape(len(a.ids), -1), np.frombuffer(a.reaches)
+        compared += sum(len(similarity.asking_rows(to_pivots, reach, np.array(b.low), np.array(b.high))) * len(b.ids) for b in rows)
+    assert compared < 0.1 * len(vectors) ** 2
+    df.unpersist()
+
+
 def test_star_behind_a_space_stays(spark):
     # Made-up names: the star goes only from the very end, before white space does.
     raw = spark.createDataFrame([("f_1990.csv", n) for n in ("Ann Lee* ", "Ann Lee *", " Bo**")], "file_name string, player string")
