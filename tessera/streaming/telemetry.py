@@ -9,10 +9,15 @@ partitions, so a restart from the checkpoint neither loses nor repeats
 messages, and buckets split across micro-batches or restarts are recomputed
 from every reading stored for them. Results therefore equal the same job
 run as one batch over all messages.
+
+Each micro-batch adds small files to every hour it touches. ``merge_stores``
+rewrites finished batches into few large files; a manifest tells readers which
+merges count and from which batch on the small files do.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.time import parse_datetime
-from tessera.session import run_dir
+from tessera.session import bounded_broadcast, run_dir
 from tessera.sources.files import path_exists, read_table
 
 MESSAGE_SCHEMA = T.StructType([
@@ -155,6 +160,61 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def _merges(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """Names of a store's finished merges, and the last batch that they hold (-1: none)."""
+    manifest = f"{path}_manifest"
+    if not path_exists(spark, manifest):
+        return [], -1
+    rows = spark.read.schema("merge string, last_batch int").parquet(manifest).collect()
+    return [r.merge for r in rows], max((r.last_batch for r in rows), default=-1)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a keyed store: merged files, and the small files of later batches."""
+    merges, last = _merges(spark, path)
+    small = spark.read.parquet(path).filter(F.col("batch_id") > last)
+    if not merges:
+        return small
+    folders = [f"{path}_merged/merge={m}" for m in merges]
+    return small.unionByName(spark.read.option("basePath", f"{path}_merged").parquet(*folders).drop("merge"))
+
+
+def _merge(spark: SparkSession, path: str, keys: Sequence[str], best: F.Column) -> None:
+    """Merge the batches since the last merge, keeping the row with the largest ``best`` of each key.
+
+    The newest batch stays out, since a restart may write it again. The manifest gets its
+    line after all files are written, so a merge that was cut short is never read.
+    """
+    if not path_exists(spark, path):
+        return
+    _, done = _merges(spark, path)
+    small = spark.read.parquet(path).filter(F.col("batch_id") > done)
+    newest = small.agg(F.max("batch_id")).first()[0]
+    rows = small.filter(F.col("batch_id") < newest) if newest is not None else small
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    rest = [c for c in rows.columns if c not in keys]
+    kept = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), best).alias("_b"))
+    kept = kept.select(*keys, *[F.col(f"_b.`{c}`").alias(c) for c in rest])
+    name = f"m{uuid.uuid4().hex}"
+    # Rebalancing gives each hour few files, yet splits an hour that is too large for one.
+    kept.hint("rebalance", "hour").write.partitionBy("hour").parquet(f"{path}_merged/merge={name}")
+    line = spark.createDataFrame([(name, last)], "merge string, last_batch int").coalesce(1)
+    line.write.mode("append").parquet(f"{path}_manifest")
+
+
+def merge_stores(spark: SparkSession, stores: Stores) -> None:
+    """Merge the small files of all keyed stores; run it from one place, beside the stream or between runs.
+
+    The small files stay where they are: a reader may still hold them. They can be removed
+    once no reader is older than the merge.
+    """
+    _merge(spark, stores.readings, KEYS, F.struct(-F.col("kafka_partition"), -F.col("kafka_offset")))
+    for path in (stores.wide, stores.scored):
+        _merge(spark, path, ["well_id", "record_time"], F.col("batch_id"))
+
+
 class TelemetryJob:
     """The streaming job: messages -> quarantine + reading store [-> bucket store [-> scores]]."""
 
@@ -197,9 +257,9 @@ class TelemetryJob:
             F.date_format(F.col("bucket") - half, "yyyy-MM-dd-HH"),
             F.date_format(F.col("bucket") + half, "yyyy-MM-dd-HH"))).alias("h")).distinct()
         hours = sorted(r[0] for r in edges.collect())
-        store = self.spark.read.parquet(self.stores.readings).filter(F.col("hour").isin(*hours))
+        store = read_store(self.spark, self.stores.readings).filter(F.col("hour").isin(*hours))
         current = resolve_readings(store).withColumn("bucket", bucket_time())
-        current = current.join(F.broadcast(touched), ["well_id", "bucket"], "left_semi").drop("bucket")
+        current = current.join(bounded_broadcast(touched), ["well_id", "bucket"], "left_semi").drop("bucket")
         rows = wide_buckets(current, self.names).withColumn("hour", _hour("record_time")).cache()
         _write_batch(rows, self.stores.wide, batch_id)
         if self.model is not None:
@@ -220,15 +280,15 @@ class TelemetryJob:
 def read_enriched(spark: SparkSession, stores: Stores) -> DataFrame:
     if not _exists(spark, stores.readings):
         return spark.createDataFrame([], "well_id long, tag_id long, sensor_name string, record_time timestamp_ntz, value double")
-    return resolve_readings(spark.read.parquet(stores.readings))
+    return resolve_readings(read_store(spark, stores.readings))
 
 
 def read_wide(spark: SparkSession, stores: Stores, names: Sequence[str]) -> DataFrame:
-    return resolve_latest(spark.read.parquet(stores.wide), ["well_id", "record_time"], list(names))
+    return resolve_latest(read_store(spark, stores.wide), ["well_id", "record_time"], list(names))
 
 
 def read_scored(spark: SparkSession, stores: Stores) -> DataFrame:
-    return resolve_latest(spark.read.parquet(stores.scored), ["well_id", "record_time"],
+    return resolve_latest(read_store(spark, stores.scored), ["well_id", "record_time"],
                           ["predicted_type", "probability"])
 
 

@@ -50,19 +50,29 @@ def test_bucket_rounding(spark):
                    "2027-01-01 00:00:00"]
 
 
-def test_stream_equals_batch_across_batches_and_restart(spark, split_log, scratch):
+@pytest.mark.parametrize("merged", [False, True])
+def test_stream_equals_batch_across_batches_and_restart(spark, split_log, scratch, merged):
     msgs, folder = split_log
     tags = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "tag_map.parquet"))
     names = [r[0] for r in tags.orderBy("tag_id").select("sensor_name").collect()]
-    stores = tm.Stores(os.path.join(scratch, "stream"))
+    stores = tm.Stores(os.path.join(scratch, f"stream_{merged}"))
     # First run sees two files, one per micro-batch, then stops.
     first = tm.TelemetryJob(spark, tags, names, stores, wide=True)
     q = first.start(os.path.join(folder, "part[12]", "*.parquet"), available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
+    if merged:
+        tm.merge_stores(spark, stores)
     # The restart resumes from the checkpoint and sees the rest of the log.
     second = tm.TelemetryJob(spark, tags, names, stores, wide=True)
     q = second.start(os.path.join(folder, "part[1234]", "*.parquet"), available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
+    if merged:
+        tm.merge_stores(spark, stores)
+        tm.merge_stores(spark, stores)  # Nothing is left to merge.
+        read = tm.read_store(spark, stores.readings)
+        assert spark.read.parquet(stores.readings + "_manifest").count() == 2
+        files = [df.select(F.input_file_name()).distinct().count() for df in (read, spark.read.parquet(stores.readings))]
+        assert files[0] < files[1]
     cols = ["well_id", "tag_id", "sensor_name", "record_time", "value"]
     assert _rows(tm.read_enriched(spark, stores), cols) == _rows(tm.batch_enriched(msgs, tags), cols)
     wcols = ["well_id", "record_time", *names]
