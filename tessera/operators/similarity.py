@@ -4,9 +4,11 @@ A metric index: each group has a few pivots, and each vector keeps its distance
 them. Vectors with the same nearest pivots lie close together, so the vectors are sorted by
 these, and each stretch of the order is halved along its widest spread until compact blocks
 of limited size are left, however large a group or a cell is. The neighbours that a vector
-finds in its own stretch bound the distance of its k-th neighbour. By the triangle inequality, two vectors are at least as far apart as
-their distances to any pivot differ. That rules out most pairs of blocks, and most vectors
-of the pairs that remain; what is left is compared as matrix products.
+finds close by bound the distance of its k-th neighbour. By the triangle inequality, two
+vectors are at least as far apart as their distances to any pivot differ. That rules out many
+pairs of blocks, and most vectors of the pairs that remain; what is left is compared as matrix
+products. Blocks search in stretches, each of which meets a block once and keeps only the k
+nearest of each row.
 
 Equal vectors need no pairs: a group of more than k equal vectors answers its own members,
 and only its first k + 1 members (by id) are candidates for others, which is all that any
@@ -32,6 +34,11 @@ BLOCK = 256
 #: Vectors of a part of the order among which each looks for its first bound.
 CLOSE_BY = 2048
 ROWS_PER_TASK = 10_000
+#: Rows that are compared with a block in one matrix product.
+AT_ONCE = 4096
+#: Stretches of blocks that search together, and the most bytes of vectors in one.
+STRETCHES_PER_CORE = 4
+STRETCH_BYTES = 64 << 20
 #: Allowance for rounding in matrix products, relative to the squared lengths of the vectors.
 ROUNDING = 1e-10
 
@@ -126,33 +133,95 @@ def asking_rows(to_pivots: np.ndarray, reach: np.ndarray, low: np.ndarray, high:
     return np.flatnonzero(np.maximum(low - to_pivots, to_pivots - high).max(1) <= reach)
 
 
-def _comparer(k: int, schema: pa.Schema) -> Callable:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Search:
+    """The asking rows of one stretch and the nearest others found so far."""
+
+    def __init__(self, blocks: list[dict], k: int):
+        self.k = k
+        self.ids = pa.chunked_array([b["ids"] for b in blocks]).combine_chunks()
+        self.vectors, self.to_pivots, self.reach = (np.concatenate([b[name] for b in blocks]) for name in ("vectors", "to_pivots", "reaches"))
+        self.reach = self.reach[:, 0]
+        self.limit = np.where(self.reach < 0, -np.inf, self.reach ** 2)
+        self.block = np.repeat([b["block"] for b in blocks], [len(b["ids"]) for b in blocks])
+        self.place = np.concatenate([np.arange(len(b["ids"])) for b in blocks])
+        self.found, self.n_found = [], 0
+
+    def compare(self, block: int, ids: pa.Array, candidates: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        asking = asking_rows(self.to_pivots, self.reach, low, high)
+        for start in range(0, len(asking), AT_ONCE):
+            rows = asking[start : start + AT_ONCE]
+            squared, off = _squared_distances(self.vectors[rows], candidates)
+            i, j = np.divmod(np.flatnonzero(squared <= (self.limit[rows] + 2 * off)[:, None]), len(candidates))
+            i = rows[i]
+            others = (self.block[i] != block) | (self.place[i] != j)
+            i, j = i[others], j[others]
+            exact = np.zeros(len(i))
+            for x, y in zip(self.vectors.T, candidates.T):
+                exact += (x[i] - y[j]) ** 2
+            self.found.append(pa.table({"row": i, "sq_distance": exact, "other": ids.take(pa.array(j))}))
+            self.n_found += len(i)
+            if self.n_found > 3 * self.k * len(self.ids) + AT_ONCE:
+                self.nearest()
+
+    def nearest(self) -> pa.Table:
+        """Keeps the first k of each row, by distance and id, and narrows the search to them."""
+        found = pa.concat_tables(self.found)
+        found = found.take(pc.sort_indices(found, [(c, "ascending") for c in found.column_names]))
+        row = found["row"].to_numpy()
+        rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        found = found.append_column("rank", pa.array(rank, pa.int32())).filter(pa.array(rank <= self.k))
+        last = found.filter(pc.equal(found["rank"], self.k))
+        row, limit = last["row"].to_numpy(), last["sq_distance"].to_numpy()
+        self.limit[row] = np.minimum(self.limit[row], limit)
+        # Distances to pivots are rounded too.
+        self.reach[row] = np.minimum(self.reach[row], np.sqrt(limit) * (1 + 1e-9) + 1e-12 * self.to_pivots[row].max(1))
+        self.found = [found.drop_columns("rank")]
+        self.n_found = len(found)
+        return found
+
+
+def _searcher(k: int, schema: pa.Schema) -> Callable:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each stretch comes as its own blocks, then the blocks that they are compared with."""
+        stretch, own, searching = None, [], None
+
+        def results() -> Iterator[pa.RecordBatch]:
+            if searching and searching.found:
+                found = searching.nearest()
+                group = pa.array([stretch[0].as_py()], schema.field("g").type).take(pa.array(np.zeros(len(found), int)))
+                yield from pa.table([group, searching.ids.take(found["row"]), found["rank"], found["other"], found["sq_distance"]], schema=schema).to_batches()
+
         for batch in batches:
             for row in range(batch.num_rows):
-                pair = {name: batch.column(name)[row] for name in batch.schema.names}
-                read = lambda name, n: np.frombuffer(pair[name].as_buffer(), np.float64).reshape(n, -1)
-                ids, others = pair["ids"].values, pair["other_ids"].values
-                vectors, candidates = read("vectors", len(ids)), read("other_vectors", len(others))
-                to_pivots, reach = read("to_pivots", len(ids)), read("reaches", len(ids))[:, 0]
-                low, high = (pair[name].values.to_numpy() for name in ("other_low", "other_high"))
-                asking = asking_rows(to_pivots, reach, low, high)
-                squared, off = _squared_distances(vectors[asking], candidates)
-                if pair["block"] == pair["other_block"]:
-                    squared[np.arange(len(asking)), asking] = np.inf
-                limit = reach[asking] ** 2
-                if len(others) > k:
-                    limit = np.minimum(limit, np.partition(squared, k - 1, axis=1)[:, k - 1])
-                i, j = np.nonzero((squared <= (limit + 2 * off)[:, None]) & (squared < np.inf))
-                i = asking[i]
-                exact = np.zeros(len(i))
-                for x, y in zip(vectors.T, candidates.T):
-                    exact += (x[i] - y[j]) ** 2
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([pair["g"].as_py()] * len(i), schema.field("g").type), ids.take(pa.array(i)), others.take(pa.array(j)), pa.array(exact)],
-                    schema=schema)
-
-    return compare
+                part = {name: batch.column(name)[row] for name in batch.schema.names}
+                ids = part["ids"].values
+                read = lambda name: np.frombuffer(part[name].as_buffer(), np.float64).reshape(len(ids), -1)
+                if (part["g"], part["stretch"]) != stretch:
+                    yield from results()
+                    stretch, own, searching = (part["g"], part["stretch"]), [], None
+                if not part["compared"].as_py():
+                    own.append({"block": part["block"].as_py(), "ids": ids} | {name: read(name).copy() for name in ("vectors", "to_pivots", "reaches")})
+                    continue
+                searching = searching or _Search(own, k)
+                searching.compare(part["block"].as_py(), ids, read("vectors"), *(part[name].values.to_numpy() for name in ("low", "high")))
+        yield from results()
+
+    return search
+
+
+def stretches(blocks: DataFrame, number: int) -> DataFrame:
+    """``(g, block, stretch)``: blocks in stretches of their order, about ``number`` in all.
+
+    A group gets stretches by its share of the work, which grows with the square of its rows,
+    so the largest ones don't hold up the rest; one stretch has at most ``STRETCH_BYTES`` of vectors.
+    """
+    sizes = blocks.select("g", "block", F.size("ids").alias("n"), F.length("vectors").alias("bytes"))
+    groups = sizes.groupBy("g").agg(F.sum("n").alias("rows"), F.sum("bytes").alias("all_bytes"))
+    work = F.col("rows").cast("double") * (F.col("all_bytes") + 8 * PIVOTS * F.col("rows"))
+    total = groups.agg(F.sum(work)).first()[0] or 1.0
+    groups = groups.select("g", "rows", F.ceil(F.greatest(work / total * number, F.col("all_bytes") / STRETCH_BYTES)).alias("parts"))
+    before = F.sum("n").over(Window.partitionBy("g").orderBy("block")) - F.col("n")
+    return sizes.withColumn("before", before).join(groups, "g").select("g", "block", F.floor(F.col("before") * F.col("parts") / F.col("rows")).alias("stretch"))
 
 
 def nearest_neighbours(points: DataFrame, group: str, id_col: str, vec: str, k: int = 5) -> DataFrame:
@@ -174,15 +243,19 @@ def nearest_neighbours(points: DataFrame, group: str, id_col: str, vec: str, k:
     members = pts.filter(F.col("n_equal") <= k).select("g", "id", "v", F.lit(True).alias("asks")).unionByName(
         heads.select("g", "id", "v", F.lit(False).alias("asks")))
     blocks = index_blocks(members, k)
-    others = blocks.select(F.col("block").alias("other_block"), F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"),
-                           F.col("low").alias("other_low"), F.col("high").alias("other_high"))
-    # Few bytes stand for much work here, so the number of tasks is set and not left to the planner.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = near_blocks(blocks).repartition(tasks, "block", "other_block").join(blocks.drop("reach", "low", "high"), "block").join(others, "other_block")
-    found = pts.select("g", "id", F.col("id").alias("other"), F.lit(0.0).alias("sq_distance")).limit(0)
-    compared = pairs.mapInArrow(_comparer(k, found.toArrow().schema), found.schema)
-    ranked = _top_k(compared.unionByName(tied.select("g", "id", "other", F.lit(0.0).alias("sq_distance"))), k)
-    return ranked.select(F.col("g").alias(group), F.col("id").alias(id_col), "rank", "other", "sq_distance")
+    # Vectors travel once per stretch that may need them, not once per pair of blocks. The number
+    # of stretches follows the cores, so what is moved grows with the rows and not with their square.
+    number = STRETCHES_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
+    placed = cut_lineage(stretches(blocks, number))
+    needed = near_blocks(blocks).join(placed.select("block", "stretch"), "block").select("stretch", F.col("other_block").alias("block")).distinct()
+    columns = ["g", "stretch", "compared", "block", "ids", "vectors"]
+    own = blocks.filter("reach >= 0").join(placed.drop("g"), "block").withColumn("compared", F.lit(False)).select(*columns, "to_pivots", "reaches")
+    others = blocks.join(needed, "block").withColumn("compared", F.lit(True)).select(*columns, "low", "high")
+    # More partitions than stretches, so that few of them share a task.
+    parts = own.unionByName(others, allowMissingColumns=True).repartition(4 * number, "g", "stretch").sortWithinPartitions("g", "stretch", "compared", "block")
+    ranked = _top_k(tied.select("g", "id", "other", F.lit(0.0).alias("sq_distance")), k).select("g", "id", "rank", "other", "sq_distance")
+    found = parts.mapInArrow(_searcher(k, ranked.limit(0).toArrow().schema), ranked.schema).unionByName(ranked)
+    return found.select(F.col("g").alias(group), F.col("id").alias(id_col), "rank", "other", "sq_distance")
 
 
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:

@@ -100,6 +100,21 @@ def test_one_large_group_needs_few_comparisons(spark):
     df.unpersist()
 
 
+def test_vectors_move_once_per_stretch(spark):
+    """Made-up vectors: four times the rows get as many stretches, so what is moved grows with the rows only."""
+    import numpy as np
+    from tessera.operators import similarity
+    vectors = np.random.default_rng(6).normal(size=(16_000, 3)).tolist()
+    counts = []
+    for n in (4000, 16_000):
+        df = spark.createDataFrame([("g", i, v, True) for i, v in enumerate(vectors[:n])] + [("small", 1, [0.0], True)], "g string, id long, v array<double>, asks boolean")
+        blocks = similarity.index_blocks(df, 5)
+        dealt = similarity.stretches(blocks, 10)
+        assert dealt.select("block").distinct().count() == dealt.count() == blocks.count()
+        counts.append(dealt.select("g", "stretch").distinct().count())
+    assert counts == [11, 11]
+
+
 def test_star_behind_a_space_stays(spark):
     # Made-up names: the star goes only from the very end, before white space does.
     raw = spark.createDataFrame([("f_1990.csv", n) for n in ("Ann Lee* ", "Ann Lee *", " Bo**")], "file_name string, player string")
