@@ -62,17 +62,32 @@ def daily_means(readings: DataFrame, tags: DataFrame) -> DataFrame:
         F.count_if(F.col("value") == 0).alias("n_zero"))
 
 
+def aligned_events(events: DataFrame, lag_days: Mapping[str, int], type_col: str = "maintenance_type",
+                   date_col: str = "maint_date") -> DataFrame:
+    """Events with the ``day`` whose readings belong to them."""
+    lag = F.lit(0)
+    for t, d in lag_days.items():
+        lag = F.when(F.col(type_col) == t, F.lit(d)).otherwise(lag)
+    return events.withColumn("day", F.date_sub(F.col(date_col), lag))
+
+
+def readings_of_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Readings of the listed ``(well_id, day)`` pairs.
+
+    Versions of a reading share its day, so this may come before ``latest_readings``, which
+    then moves only readings that are needed.
+    """
+    day = F.to_date("record_time")
+    return readings.withColumn("day", day).join(days.select("well_id", "day"), ["well_id", "day"], "left_semi").drop("day")
+
+
 def align_events(events: DataFrame, daily: DataFrame, lag_days: Mapping[str, int], type_col: str = "maintenance_type",
                  date_col: str = "maint_date") -> DataFrame:
     """Pair events with the day of readings before them: ``date - lag`` for listed types, else the same day.
 
     One equi-join on (well, aligned day); events without readings drop out.
     """
-    lag = F.lit(0)
-    for t, d in lag_days.items():
-        lag = F.when(F.col(type_col) == t, F.lit(d)).otherwise(lag)
-    ev = events.withColumn("day", F.date_sub(F.col(date_col), lag))
-    return ev.join(daily, ["well_id", "day"])
+    return aligned_events(events, lag_days, type_col, date_col).join(daily, ["well_id", "day"])
 
 
 def wide_event_table(events: DataFrame, readings: DataFrame, tags: DataFrame, names: Sequence[str],
@@ -83,10 +98,7 @@ def wide_event_table(events: DataFrame, readings: DataFrame, tags: DataFrame, na
     reduced to one rounded mean per (well, day, sensor) before they meet the
     events, and the pivot values are given, so the pivot needs no discovery job.
     """
-    lag = F.lit(0)
-    for t, d in lag_days.items():
-        lag = F.when(F.col("maintenance_type") == t, F.lit(d)).otherwise(lag)
-    ev = events.withColumn("day", F.date_sub(F.col("maint_date"), lag))
+    ev = aligned_events(events, lag_days)
     named = readings.withColumn("tag_id", F.col("tag_id").cast("long")).join(
         tags.select(F.col("tag_id").cast("long").alias("tag_id"), "sensor_name"), "tag_id").withColumn(
         "day", F.to_date("record_time"))

@@ -86,6 +86,39 @@ def test_classifier_finds_planted_sensors(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "type_classifier"))
 
 
+def test_training_works_through_the_readings_once(spark, sf0001, scratch, monkeypatch):
+    # Made-up events: the first sensor tells the type, and each row that is computed is counted.
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        computed.add(1)
+        return float(x)
+
+    names = m.sensor_names(spark, sf0001)
+    events = spark.range(90).select(F.col("id").alias("well_id"), F.lit("2025-01-01").cast("date").alias("maint_date"),
+                                    F.element_at(F.array(*map(F.lit, m.TYPES)), (F.col("id") % 3 + 1).cast("int")).alias("maintenance_type"),
+                                    counted.asNondeterministic()(F.col("id") % 3).alias(names[0]), *[F.lit(0.0).alias(n) for n in names[1:]])
+    monkeypatch.setattr(m, "training_table", lambda *args: events)
+    monkeypatch.setitem(m.FOREST_GRID, "maxDepth", [5])
+    out = m.maint_type_classifier(spark, sf0001, scratch).collect()
+    assert out and all(r.maintenance_type == r.predicted_type for r in out)
+    assert computed.value == 90
+
+
+def test_training_table_takes_the_latest_readings(spark, sf001):
+    from tessera.operators import sensors
+    daily = m.daily_sensor_means(spark, sf001)
+    events = daily.select("well_id", F.date_add("day", 1).alias("maint_date"), F.element_at(F.array(*map(F.lit, m.TYPES)), (F.dayofyear("day") % 3 + 1).cast("int"))
+                          .alias("maintenance_type")).filter(F.dayofyear("maint_date") % 5 == 0).distinct()
+    names = m.sensor_names(spark, sf001)
+    keys = ["well_id", "maint_date", "maintenance_type"]
+    expected = sensors.wide_event_table(events, m.sensor_reading_load(spark, sf001), spark.read.parquet(f"{sf001}/tag_map.parquet"), names, m.LAG_DAYS, keys)
+    found = m.training_table(spark, sf001, events)
+    assert found.count() > 10
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_tau_matches_all_pairs(spark):
     # Made-up pairs with ties and negative numbers.
     rows = [(float(i * 37 % 23 - 9), float(i * 11 % 7 - 3)) for i in range(60)] + [(5.0, 5.0)] * 4
