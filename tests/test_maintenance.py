@@ -106,6 +106,27 @@ def test_training_works_through_the_readings_once(spark, sf0001, scratch, monkey
     assert computed.value == 90
 
 
+def test_savings_score_each_event_once(spark, sf0001, monkeypatch):
+    # Made-up predictions for every billed event, counted as they are computed.
+    from tessera.plans.reports import reported
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def healthy(x):
+        computed.add(1)
+        return "Healthy"
+
+    billed = m._costs(spark, sf0001).withColumn("maint_date", m.parse_date(F.col("maint_date"))).filter("maint_date IS NOT NULL AND cost IS NOT NULL")
+    events = billed.select("well_id", "maint_date").distinct().withColumn("maintenance_type", F.lit("Healthy")).localCheckpoint()
+    monkeypatch.setattr(m, "maint_type_classifier", lambda *args: events.withColumn("predicted_type", healthy.asNondeterministic()("well_id")))
+    rows = m.maint_cost_savings(spark, sf0001).collect()
+    total = billed.agg(F.sum("cost")).first()[0]
+    assert sum(r.actual_cost for r in rows) == sum(r.predicted_savings for r in rows) == total > 0
+    assert all(r.predicted_cost == 0 for r in rows)
+    assert reported("maint_cost_savings") == {"total_saving": total, "saving_pct": 100.0}
+    assert computed.value == events.count()
+
+
 def test_training_table_takes_the_latest_readings(spark, sf001):
     from tessera.operators import sensors
     daily = m.daily_sensor_means(spark, sf001)
