@@ -40,6 +40,8 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 PAYLOAD_SCHEMA = "array<struct<record_time: string, tag_id: bigint, value: string, well_id: bigint>>"
 KEYS = ["well_id", "tag_id", "record_time"]
+# The same keys with the bucket of the time: rows dealt out by well and bucket stay where they are.
+BUCKET_KEYS = ["well_id", "bucket", "tag_id", "record_time"]
 BUCKET_SECONDS = 30
 TRIGGER = "30 seconds"
 # Old files in the message folder still count: the stream must see the whole log.
@@ -53,8 +55,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     its time does not parse. A null or "NaN" value is kept as NULL.
     """
     # As the only element of a list, an object with more text behind it is not valid.
-    j = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), PAYLOAD_SCHEMA)
-    parsed = messages.withColumn("_j", F.when(F.size(j) == 1, j[0]))
+    listed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), PAYLOAD_SCHEMA)
+    # The list is a column of its own, so that each payload is decoded once.
+    parsed = messages.withColumn("_list", listed).withColumn("_j", F.when(F.size("_list") == 1, F.col("_list")[0]))
     t = parse_datetime(F.col("_j.record_time"))
     v = F.col("_j.value").try_cast("double")
     parsed = parsed.withColumns({
@@ -62,14 +65,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "p_value": F.when(~F.isnan(v), v),
     })
     bad = F.col("p_well_id").isNull() | F.col("p_tag_id").isNull() | F.col("p_record_time").isNull()
-    return parsed.withColumn("bad", bad).drop("_j")
+    return parsed.withColumn("bad", bad).drop("_list", "_j")
 
 
-def earliest_delivery(good: DataFrame) -> DataFrame:
+def earliest_delivery(good: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """One row per reading key: the delivery with the smallest (partition, offset)."""
     order = F.struct("kafka_partition", "kafka_offset")
-    best = good.groupBy(*KEYS).agg(F.min_by(F.struct("value", "kafka_partition", "kafka_offset"), order).alias("_b"))
-    return best.select(*KEYS, "_b.value", "_b.kafka_partition", "_b.kafka_offset")
+    best = good.groupBy(*keys).agg(F.min_by(F.struct("value", "kafka_partition", "kafka_offset"), order).alias("_b"))
+    return best.select(*keys, "_b.value", "_b.kafka_partition", "_b.kafka_offset")
 
 
 def bucket_time(ts: str = "record_time", seconds: int = BUCKET_SECONDS) -> F.Column:
@@ -95,16 +98,16 @@ def enrich(readings: DataFrame, tags: DataFrame) -> DataFrame:
     return readings.join(F.broadcast(names), "tag_id")
 
 
-def resolve_readings(store: DataFrame) -> DataFrame:
+def resolve_readings(store: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Current content of the reading store: earliest delivery per key across batches."""
     order = F.struct("kafka_partition", "kafka_offset")
-    best = store.groupBy(*KEYS).agg(F.min_by(F.struct("value", "sensor_name"), order).alias("_b"))
-    return best.select("well_id", "tag_id", "_b.sensor_name", "record_time", "_b.value")
+    best = store.groupBy(*keys).agg(F.min_by(F.struct("value", "sensor_name"), order).alias("_b"))
+    return best.select("well_id", "tag_id", "_b.sensor_name", "record_time", "_b.value", *[k for k in keys if k not in KEYS])
 
 
 def wide_buckets(readings: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per (well, bucket time), one mean per sensor (NULL if none)."""
-    staged = readings.withColumn("bucket", bucket_time())
+    staged = readings if "bucket" in readings.columns else readings.withColumn("bucket", bucket_time())
     wide = staged.groupBy("well_id", "bucket").pivot("sensor_name", list(names)).agg(F.avg("value"))
     return wide.select("well_id", F.col("bucket").alias("record_time"),
                        *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
@@ -230,7 +233,8 @@ class TelemetryJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        parsed = parse_messages(batch).cache()
+        # Only the quarantine needs the text of a message.
+        parsed = parse_messages(batch).withColumn("value", F.when(F.col("bad"), F.col("value"))).cache()
         try:
             bad = parsed.filter("bad").select(*MESSAGE_SCHEMA.fieldNames()).withColumn(
                 "hour", F.date_format("kafka_ts", "yyyy-MM-dd-HH"))
@@ -239,8 +243,10 @@ class TelemetryJob:
                 F.col("p_well_id").alias("well_id"), F.col("p_tag_id").alias("tag_id"),
                 F.col("p_record_time").alias("record_time"), F.col("p_value").alias("value"),
                 "kafka_partition", "kafka_offset")
-            reduced = enrich(earliest_delivery(good), self.tags).withColumn("hour", _hour("record_time"))
-            reduced = reduced.withColumn("bucket", bucket_time()).cache()
+            # One shuffle serves the re-deliveries here and the buckets below.
+            dealt = good.withColumn("bucket", bucket_time()).repartition("well_id", "bucket")
+            reduced = enrich(earliest_delivery(dealt, BUCKET_KEYS), self.tags)
+            reduced = reduced.withColumn("hour", _hour("record_time")).cache()
             _write_batch(reduced.drop("bucket"), self.stores.readings, batch_id)
             if self.wide:
                 self._update_buckets(reduced, batch_id)
@@ -258,9 +264,13 @@ class TelemetryJob:
             F.date_format(F.col("bucket") + half, "yyyy-MM-dd-HH"))).alias("h")).distinct()
         hours = sorted(r[0] for r in edges.collect())
         store = read_store(self.spark, self.stores.readings).filter(F.col("hour").isin(*hours))
-        current = resolve_readings(store).withColumn("bucket", bucket_time())
-        current = current.join(bounded_broadcast(touched), ["well_id", "bucket"], "left_semi").drop("bucket")
-        rows = wide_buckets(current, self.names).withColumn("hour", _hour("record_time")).cache()
+        others = store.filter(F.col("batch_id") != batch_id).withColumn("bucket", bucket_time())
+        # Of this batch the readings are at hand; only those of other batches come from the store.
+        current = reduced
+        if not others.isEmpty():
+            others = others.join(bounded_broadcast(touched), ["well_id", "bucket"], "left_semi")
+            current = reduced.unionByName(others.select(*reduced.columns)).repartition("well_id", "bucket")
+        rows = wide_buckets(resolve_readings(current, BUCKET_KEYS), self.names).withColumn("hour", _hour("record_time")).cache()
         _write_batch(rows, self.stores.wide, batch_id)
         if self.model is not None:
             scored = score_rows(self.model, rows.drop("hour"), self.names).withColumn("hour", _hour("record_time"))

@@ -41,6 +41,12 @@ def test_parse_rules(spark):
     assert out[1].p_value == 1.5 and out[2].p_value is None and out[3].p_value is None
 
 
+def test_payloads_are_decoded_once(spark, capsys):
+    df = spark.createDataFrame([(0, 1, "{}")], "kafka_partition int, kafka_offset long, value string")
+    tm.parse_messages(df).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_bucket_rounding(spark):
     df = spark.createDataFrame([(s,) for s in ["2026-12-31 06:00:14", "2026-12-31 06:00:15", "2026-12-31 06:00:44",
                                                "2026-12-31 06:00:45", "2026-12-31 23:59:50"]], "t string")
